@@ -1,0 +1 @@
+"""Streaming jobs (placeholder while being built)."""
