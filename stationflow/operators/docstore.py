@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import season_of
 from stationflow.schemas import COMPASS_POINTS, HAZARD_LEVEL
 
-PM = F.col("pollutants.PM2_5")
+
+def _pm():
+    return F.col("pollutants.PM2_5")
 
 
 def hazardous_hours(docs: DataFrame, level: float = HAZARD_LEVEL) -> DataFrame:
     """Per station, documents with PM2.5 strictly above ``level`` and their peak (1 place)."""
-    return (docs.where(PM > level).groupBy("station")
+    return (docs.where(_pm() > level).groupBy("station")
             .agg(F.count("*").alias("hazardous_hours"),
-                 F.bround(F.max(PM), 1).alias("peak_pm25"))
+                 F.bround(F.max(_pm()), 1).alias("peak_pm25"))
             .orderBy(F.desc("hazardous_hours"), "station"))
 
 
 def seasonal_stats(docs: DataFrame) -> DataFrame:
     """PM2.5 mean, max, min and count per stored season, ranked by unrounded mean."""
-    stats = (docs.where(PM.isNotNull()).groupBy("season")
-             .agg(F.avg(PM).alias("mean"), F.max(PM).alias("mx"), F.min(PM).alias("mn"),
+    stats = (docs.where(_pm().isNotNull()).groupBy("season")
+             .agg(F.avg(_pm()).alias("mean"), F.max(_pm()).alias("mx"), F.min(_pm()).alias("mn"),
                   F.count("*").alias("readings")))
     w = Window.orderBy(F.desc("mean"), F.asc("season"))
     return stats.select("season", F.bround("mean", 2).alias("avg_pm25"),
@@ -48,8 +50,8 @@ def season_ratio(seasonal: DataFrame) -> DataFrame:
 
 def station_ranking(docs: DataFrame) -> DataFrame:
     """Stations by mean PM2.5 (rank 1 highest), with peak and count of non-null values."""
-    stats = (docs.where(PM.isNotNull()).groupBy("station")
-             .agg(F.avg(PM).alias("mean"), F.max(PM).alias("mx"), F.count("*").alias("readings")))
+    stats = (docs.where(_pm().isNotNull()).groupBy("station")
+             .agg(F.avg(_pm()).alias("mean"), F.max(_pm()).alias("mx"), F.count("*").alias("readings")))
     w = Window.orderBy(F.desc("mean"), F.asc("station"))
     return stats.select(F.row_number().over(w).cast("int").alias("rank"), "station",
                         F.bround("mean", 2).alias("avg_pm25"), F.bround("mx", 2).alias("max_pm25"),
@@ -58,8 +60,8 @@ def station_ranking(docs: DataFrame) -> DataFrame:
 
 def worst_readings(docs: DataFrame, level: float = HAZARD_LEVEL, k: int = 10) -> DataFrame:
     """The ``k`` highest PM2.5 documents above ``level``, ties by station then timestamp."""
-    top = (docs.where(PM > level)
-           .select("station", "timestamp", PM.alias("pm25"),
+    top = (docs.where(_pm() > level)
+           .select("station", "timestamp", _pm().alias("pm25"),
                    F.col("weather.TEMP").alias("temp"))
            .orderBy(F.desc("pm25"), "station", "timestamp").limit(k))
     w = Window.orderBy(F.desc("pm25"), "station", "timestamp")

@@ -1,5 +1,149 @@
-"""DuckDB SQL stating what some queries return."""
+"""DuckDB SQL that states what some queries return, used to test the Spark jobs.
+
+Each statement runs over the input tables registered as views under their own
+names (``raw_hourly``, ``monitor_sites``, ``reading_docs``, ...).  The shared
+definition of the loaded readings lives in ``hourly_readings.sql``.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+MEASURES = ["pm25", "pm10", "so2", "no2", "co", "o3", "temp", "pres", "dewp", "rain", "wd", "wspm"]
+
+
+def _readings_cte() -> str:
+    text = resources.files(__package__).joinpath("hourly_readings.sql").read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    return "WITH " + body.strip()
+
+
+def _on_readings(select: str) -> str:
+    return _readings_cte() + "\n" + select
+
+
+NULL_COUNTS = "SELECT " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {m} IS NULL) AS BIGINT) AS {m}_nulls" for m in MEASURES
+) + " FROM readings"
+
+MONTHLY_MEAN = """
+SELECT strftime(observed_at, '%Y-%m') AS month,
+       round(avg(CAST(pm25 AS DOUBLE)), 2) AS avg_pm25, count(pm25) AS readings
+FROM readings WHERE pm25 IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+HOURLY_PROFILE = """
+SELECT CAST(hour(observed_at) AS INTEGER) AS hour_of_day,
+       avg(CAST(pm25 AS DOUBLE)) AS mean_pm25, count(*) AS readings
+FROM readings GROUP BY 1 ORDER BY 1"""
+
+WEEKDAY_PROFILE = """
+SELECT CAST(isodow(observed_at) - 1 AS INTEGER) AS day_of_week, dayname(observed_at) AS day_name,
+       avg(CAST(pm25 AS DOUBLE)) AS mean_pm25, count(*) AS readings
+FROM readings GROUP BY 1, 2 ORDER BY 1"""
+
+STATION_MEANS = """
+SELECT station, mean_pm25, readings,
+       CAST(row_number() OVER (ORDER BY mean_pm25 DESC NULLS LAST, station) AS INTEGER) AS rank
+FROM (SELECT station, avg(CAST(pm25 AS DOUBLE)) AS mean_pm25, count(pm25) AS readings
+      FROM readings GROUP BY station)"""
+
+WIND_DIRECTION_FREQUENCY = """
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, wd) AS INTEGER) AS rank, wd, frequency
+FROM (SELECT wd, count(*) AS frequency FROM readings WHERE wd IS NOT NULL GROUP BY wd)
+ORDER BY frequency DESC, wd LIMIT 5"""
+
+TOP_STATIONS = """
+SELECT CAST(row_number() OVER (ORDER BY avg_pm25 DESC, station_name) AS INTEGER) AS rank,
+       station_name, avg_pm25
+FROM (SELECT station AS station_name, CAST(round(avg(pm25), 2) AS DOUBLE) AS avg_pm25
+      FROM readings WHERE pm25 IS NOT NULL GROUP BY station)
+ORDER BY avg_pm25 DESC, station_name LIMIT 5"""
+
+LATEST_READING = "SELECT * FROM readings ORDER BY observed_at DESC, station DESC LIMIT 1"
+
+TIME_RANGE = """
+SELECT * FROM readings
+WHERE observed_at >= TIMESTAMP '2018-01-01 00:00:00' AND observed_at <= TIMESTAMP '2018-01-03 00:00:00'
+ORDER BY observed_at, station"""
+
+DUPLICATE_KEYS = """
+SELECT station, observed_at, count(*) AS row_count
+FROM (SELECT DISTINCT source_file, line_no, station, observed_at FROM valid)
+GROUP BY station, observed_at HAVING count(*) > 1"""
+
+REJECT_RAW_ROWS = """
+SELECT DISTINCT source_file, line_no, station,
+       concat_ws('-', coalesce(year, ''), coalesce(month, ''), coalesce(day, ''), coalesce(hour, '')) AS raw_time,
+       'bad_time' AS reason
+FROM timed WHERE observed_at IS NULL"""
+
+STATION_DIMENSION = """
+SELECT CAST(site_id AS BIGINT) AS site_id, site_name FROM registry"""
+
+MISSING_REPORT = """
+SELECT measure, missing,
+       CASE WHEN n > 0 THEN round(100.0 * missing / n, 2) END AS percent,
+       CAST(row_number() OVER (ORDER BY missing DESC, measure) AS INTEGER) AS rank
+FROM (SELECT count(*) AS n, """ + ", ".join(
+    f"count(*) FILTER (WHERE {m} IS NULL) AS {m}" for m in MEASURES) + """ FROM readings)
+UNPIVOT (missing FOR measure IN (""" + ", ".join(MEASURES) + "))"
+
+HAZARDOUS_HOURS = """
+SELECT station, count(*) AS hazardous_hours, round_even(max(pollutants.PM2_5), 1) AS peak_pm25
+FROM reading_docs WHERE pollutants.PM2_5 > 300 GROUP BY station"""
+
+SEASONAL_STATS = """
+SELECT season, round_even(m, 2) AS avg_pm25, round_even(mx, 2) AS max_pm25,
+       round_even(mn, 2) AS min_pm25, readings,
+       CAST(row_number() OVER (ORDER BY m DESC, season) AS INTEGER) AS rank
+FROM (SELECT season, avg(pollutants.PM2_5) AS m, max(pollutants.PM2_5) AS mx,
+             min(pollutants.PM2_5) AS mn, count(*) AS readings
+      FROM reading_docs WHERE pollutants.PM2_5 IS NOT NULL GROUP BY season)"""
+
+STATION_RANKING = """
+SELECT CAST(row_number() OVER (ORDER BY m DESC, station) AS INTEGER) AS rank, station,
+       round_even(m, 2) AS avg_pm25, round_even(mx, 2) AS max_pm25, readings
+FROM (SELECT station, avg(pollutants.PM2_5) AS m, max(pollutants.PM2_5) AS mx, count(*) AS readings
+      FROM reading_docs WHERE pollutants.PM2_5 IS NOT NULL GROUP BY station)"""
+
+WORST_READINGS = """
+SELECT CAST(row_number() OVER (ORDER BY pollutants.PM2_5 DESC, station, timestamp) AS INTEGER) AS rank,
+       station, timestamp, pollutants.PM2_5 AS pm25, weather.TEMP AS temp
+FROM reading_docs WHERE pollutants.PM2_5 > 300
+ORDER BY pollutants.PM2_5 DESC, station, timestamp LIMIT 10"""
+
+DOC_TIME_RANGE = """
+SELECT * FROM reading_docs WHERE timestamp >= '2018-01-01' AND timestamp <= '2018-01-03'
+ORDER BY timestamp, station"""
+
+LATEST_DOCUMENT = "SELECT * FROM reading_docs ORDER BY timestamp DESC, station DESC LIMIT 1"
 
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Query name to DuckDB SQL."""
+    return {
+        "load_relational": _on_readings("SELECT * FROM readings"),
+        "null_counts": _on_readings(NULL_COUNTS),
+        "monthly_mean": _on_readings(MONTHLY_MEAN),
+        "hourly_profile": _on_readings(HOURLY_PROFILE),
+        "weekday_profile": _on_readings(WEEKDAY_PROFILE),
+        "station_means": _on_readings(STATION_MEANS),
+        "wind_direction_frequency": _on_readings(WIND_DIRECTION_FREQUENCY),
+        "top_stations": _on_readings(TOP_STATIONS),
+        "latest_reading": _on_readings(LATEST_READING),
+        "time_range": _on_readings(TIME_RANGE),
+        "duplicate_keys": _on_readings(DUPLICATE_KEYS),
+        "reject_raw_rows": _on_readings(REJECT_RAW_ROWS),
+        "missing_report": _on_readings(MISSING_REPORT),
+        "hazardous_hours": HAZARDOUS_HOURS,
+        "seasonal_stats": SEASONAL_STATS,
+        "station_ranking": STATION_RANKING,
+        "worst_readings": WORST_READINGS,
+        "doc_time_range": DOC_TIME_RANGE,
+        "latest_document": LATEST_DOCUMENT,
+    }
+
+
+def station_registry_sql() -> str:
+    """Registry ids after a load (site_id, site_name), for comparing station numbering."""
+    return _on_readings(STATION_DIMENSION)
