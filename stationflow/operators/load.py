@@ -192,9 +192,18 @@ def hourly_readings(raw: DataFrame, sites: DataFrame) -> DataFrame:
     Columns: station_id, station, observed_at, source_file, source_row_no and
     the twelve measures (decimals, wd as text).
     """
-    valid = valid_lines(raw)
-    registry = register_stations(sites, station_first_seen(valid))
-    return readings_from_keys(key_first_last(valid), registry)
+    keys = key_first_last(valid_lines(raw))
+    registry = register_stations(sites, first_seen_from_keys(keys))
+    return readings_from_keys(keys, registry)
+
+
+def first_seen_from_keys(keys: DataFrame) -> DataFrame:
+    """Each station's first line, from the per-key aggregate.
+
+    Built on the same aggregate as the readings, so Spark reuses its shuffle
+    instead of scanning and aggregating the raw lines a second time.
+    """
+    return keys.groupBy("station").agg(F.min("first_line").alias("first_seen"))
 
 
 def observation_id(station_id: Column, observed_at: Column) -> Column:

@@ -152,24 +152,28 @@ def pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
 
 
 def correlation_matrix(readings: DataFrame, measures: list[str] = NUMERIC_MEASURES) -> DataFrame:
-    """Pairwise-complete Pearson correlation for each pair x before y, in one pass."""
+    """Pairwise-complete Pearson correlation for each pair x before y.
+
+    Each reading is unpivoted into one row per pair and the centred sums are
+    aggregated per pair: one pass, partial aggregation on the map side, and 55
+    small groups at the end.
+    """
     pairs = [(x, y) for i, x in enumerate(measures) for y in measures[i + 1:]]
     dbl = readings.select(*[F.col(m).cast("double").alias(m) for m in measures])
-    aggs = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(y), F.col(x)).alias(f"n{i}"),
-                 F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy{i}"),
-                 F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx{i}"),
-                 F.regr_syy(F.col(y), F.col(x)).alias(f"syy{i}")]
-    one = dbl.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(i).alias("k"), F.lit(x).alias("x"), F.lit(y).alias("y"),
-        F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("pairs"),
-        pearson(F.col(f"sxy{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"),
-                F.coalesce(F.col(f"n{i}"), F.lit(0))).alias("r"))
-        for i, (x, y) in enumerate(pairs)])
-    return (one.select(F.explode(rows).alias("p"))
-            .select("p.k", "p.x", "p.y", "p.pairs", "p.r").orderBy("k").drop("k"))
+    long = dbl.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.lit(x).alias("x"), F.lit(y).alias("y"),
+                 F.col(x).alias("vx"), F.col(y).alias("vy"))
+        for k, (x, y) in enumerate(pairs)])).alias("p")).select("p.*")
+    sums = long.groupBy("k", "x", "y").agg(
+        F.regr_count("vy", "vx").alias("n"), F.regr_sxy("vy", "vx").alias("sxy"),
+        F.regr_sxx("vy", "vx").alias("sxx"), F.regr_syy("vy", "vx").alias("syy"))
+    grid = readings.sparkSession.createDataFrame(
+        [(k, x, y) for k, (x, y) in enumerate(pairs)], "k int, x string, y string")
+    full = grid.join(sums.drop("x", "y"), "k", "left")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return full.orderBy("k").select(
+        "x", "y", n.cast("bigint").alias("pairs"),
+        pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), n).alias("r"))
 
 
 def exact_mean(c) -> Column:

@@ -11,15 +11,15 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.documents import append_new, documents_from_raw
+from stationflow.operators.load import (first_seen_from_keys, hourly_view, key_first_last,
+                                        normalise, readings_from_keys, register_stations,
+                                        rejected_lines, staging_rows, valid_lines)
 from stationflow.storage import committed_versions, path_exists
-from stationflow.operators.load import (hourly_view, key_first_last, normalise,
-                                        readings_from_keys, register_stations,
-                                        rejected_lines, staging_rows,
-                                        station_first_seen, valid_lines)
 
 RELATIONAL_TABLES = ["staging", "stations", "observations", "air_quality_readings",
                      "weather_readings", "rejects"]
@@ -90,11 +90,16 @@ def load_relational_job(raw: DataFrame, sites: DataFrame, out_dir: str) -> Relat
     (invalid lines) and the keyed readings.  The keyed aggregation is the only
     wide shuffle over raw rows.
     """
-    valid = valid_lines(raw)
-    registry = register_stations(sites, station_first_seen(valid))
-    readings = readings_from_keys(key_first_last(valid), registry)
-    return write_relational(readings, registry, out_dir,
-                            staging=staging_rows(raw), rejects=rejected_lines(raw))
+    keys = key_first_last(valid_lines(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    registry = register_stations(sites, first_seen_from_keys(keys)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    readings = readings_from_keys(keys, registry)
+    try:
+        return write_relational(readings, registry, out_dir,
+                                staging=staging_rows(raw), rejects=rejected_lines(raw))
+    finally:
+        keys.unpersist()
+        registry.unpersist()
 
 
 @dataclass
