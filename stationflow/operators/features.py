@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import cyclical, document_key, season_of
 from stationflow.functions.wind import wind_components as wind_uv
 from stationflow.functions.wind import wind_degrees
-from stationflow.operators.timeseries import fill_gaps
+from stationflow.operators.series import with_positions
+from stationflow.operators.timeseries import fill_gaps, with_lags
 from stationflow.schemas import BASE_FEATURES, LAG_FEATURES, LAGGED_MEASURES
 
 SPLIT_SEED = 42
@@ -76,17 +77,13 @@ def feature_vector(base: list[Column], lags: list[Column], station: Column,
 def feature_rows(readings: DataFrame) -> DataFrame:
     """Gap-filled readings with lags, wind and calendar features, before the vector is built."""
     filled = fill_gaps(readings)
-    # Lags are added to the filled rows in place: same station partitioning,
-    # no self-join and no second shuffle.
-    w = Window.partitionBy("station").orderBy("observed_at")
-    with_lags = filled.select("*", *[F.lag(F.col(m), k).over(w).alias(f"{m}_lag_{k}")
-                                     for m in LAGGED_MEASURES for k in (1, 2)])
+    lagged = with_lags(filled, LAGGED_MEASURES, (1, 2))
     deg = wind_degrees("wd")
     u, v = wind_uv(F.col("wspm"), deg)
     t = F.col("observed_at")
     hs, hc = cyclical(F.hour(t), 24)
     ms, mc = cyclical(F.month(t), 12)
-    return with_lags.select(
+    return lagged.select(
         "*", F.hour(t).alias("hour_of_day"), F.weekday(t).alias("day_of_week"),
         hs.alias("hour_sin"), hc.alias("hour_cos"), ms.alias("month_sin"),
         mc.alias("month_cos"), u.alias("wind_u"), v.alias("wind_v"))
@@ -127,13 +124,15 @@ def split_assignment(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def chronological_split(features: DataFrame) -> DataFrame:
-    """Per station: the earliest 80% of rows train, the next 10% validation, the rest test."""
-    w = Window.partitionBy("station").orderBy("observed_at")
-    n = F.count("*").over(Window.partitionBy("station"))
-    i = F.row_number().over(w) - 1
+    """Per station: the earliest 80% of rows train, the next 10% validation, the rest test.
+
+    Row positions come from station-month buckets, so no task holds a whole station.
+    """
+    pos = with_positions(features.select("station", "observed_at"))
+    i, n = F.col("pos"), F.col("_n")
     split = (F.when(i < F.floor(n * 0.8), "train").when(i < F.floor(n * 0.9), "validation")
              .otherwise("test"))
-    return features.select("station", "observed_at", split.alias("split"))
+    return pos.select("station", "observed_at", split.alias("split"))
 
 
 def index_rows(df: DataFrame, key: list[str], seed: int = SPLIT_SEED,

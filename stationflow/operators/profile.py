@@ -298,15 +298,17 @@ def time_range(readings: DataFrame, start, end, station: str | None = None,
 def station_coverage(readings: DataFrame) -> DataFrame:
     """Per station: span, readings present, hours expected and missing, longest gap.
 
-    Gaps are found between consecutive readings of a station with ``lag`` in a
-    window by station.  Readings are unique per station-hour, so a station's
-    partition holds at most one row per hour of its span.
+    The gap before each reading is its distance to the previous reading of the
+    station.  Rows are windowed per station-month, with the last reading of the
+    months before brought in as a one-row halo, so no task holds a whole station.
     """
+    from stationflow.operators.series import bucket_window, with_halo, with_positions
     hours = (F.unix_date(F.to_date("observed_at")).cast("bigint") * 24
              + F.hour("observed_at"))
-    w = Window.partitionBy("station").orderBy("h")
-    with_gap = (readings.select("station", "observed_at", hours.alias("h"))
-                .withColumn("gap", F.col("h") - F.lag("h").over(w) - 1))
+    base = readings.select("station", "observed_at", hours.alias("h"))
+    halo = with_halo(with_positions(base), 1)
+    with_gap = (halo.withColumn("gap", F.col("h") - F.lag("h").over(bucket_window()) - 1)
+                .where(~F.col("_halo")))
     return (with_gap.groupBy("station")
             .agg(F.min("observed_at").alias("first_hour"),
                  F.max("observed_at").alias("last_hour"),

@@ -1,11 +1,10 @@
 """Order-dependent operators over each station's series of readings.
 
 All of them count *rows*, not hours: an absent hour is simply skipped over.
-They run as window functions partitioned by station and ordered by time.
-Readings are unique per station-hour, so one station's partition holds at
-most one row per hour of its span (about 35,000 rows for four years) however
-many stations or files the network delivers; the busy station's repeated
-archives were already collapsed by the load.
+They never hold a whole station in one task: rows are partitioned by station
+and calendar month (see ``stationflow.operators.series``), look-backs take the
+few rows before each month from a halo, and fills carry the last known value
+across months from one summary row per station-month.
 """
 
 from __future__ import annotations
@@ -14,82 +13,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.profile import pearson
+from stationflow.operators.series import (BUCKET, bucket_window, carried_values,
+                                          with_halo, with_positions)
 from stationflow.schemas import LAGGED_MEASURES, MEASURES, NUMERIC_MEASURES
 
 
-def _series(station: str = "station", ts: str = "observed_at", descending: bool = False):
-    order = F.col(ts).desc() if descending else F.col(ts).asc()
-    return Window.partitionBy(station).orderBy(order)
-
-
 def fill_gaps(readings: DataFrame, measures: list[str] = MEASURES,
-              station: str = "station", ts: str = "observed_at") -> DataFrame:
+              station: str = "station", ts: str = "observed_at",
+              unit: str = BUCKET) -> DataFrame:
     """Carry each station's last known value forward, then fill leading gaps backward.
 
     Values never cross stations; an all-null column of a station stays null.
-    Both passes are running ``last(ignorenulls)`` windows, one ascending and one
-    descending, which stay linear in the series length.
+    Inside a station-month, running ``last(ignorenulls)`` windows (ascending,
+    then descending) fill from neighbours; a gap at a month's edge takes the
+    value carried from earlier (or later) months.
     """
-    fwd = _series(station, ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = _series(station, ts, descending=True).rowsBetween(Window.unboundedPreceding,
-                                                            Window.currentRow)
-    cols = [F.col(station), F.col(ts)]
-    for m in measures:
-        c = F.col(m) if m == "wd" else F.col(m).cast("double")
-        cols.append(F.coalesce(F.last(c, ignorenulls=True).over(fwd),
-                               F.last(c, ignorenulls=True).over(bwd)).alias(m))
-    return readings.select(*cols)
+    typed = readings.select(station, ts, *[
+        F.col(m) if m == "wd" else F.col(m).cast("double").alias(m) for m in measures])
+    pos = with_positions(typed, station, ts, unit)
+    carried = carried_values(pos, measures, station)
+    fwd = bucket_window(station).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = (Window.partitionBy(station, "_bucket").orderBy(F.desc("pos"))
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = pos.join(carried, [station, "_bucket"], "left")
+    return joined.select(station, ts, *[
+        F.coalesce(F.last(m, ignorenulls=True).over(fwd), F.col(f"_prev_{m}"),
+                   F.last(m, ignorenulls=True).over(bwd), F.col(f"_next_{m}")).alias(m)
+        for m in measures])
+
+
+def with_lags(df: DataFrame, measures: list[str], lags: tuple[int, ...],
+              station: str = "station", ts: str = "observed_at",
+              unit: str = BUCKET) -> DataFrame:
+    """``df`` with ``<measure>_lag_<k>`` columns: the value k rows earlier in the station."""
+    halo = with_halo(with_positions(df, station, ts, unit), max(lags), station)
+    w = bucket_window(station)
+    out = halo.select("*", *[F.lag(F.col(m), k).over(w).alias(f"{m}_lag_{k}")
+                             for m in measures for k in lags])
+    return out.where(~F.col("_halo")).drop("_halo", "_bucket", "_n", "pos")
 
 
 def lag_features(filled: DataFrame, measures: list[str] = LAGGED_MEASURES,
                  lags: tuple[int, ...] = (1, 2), station: str = "station",
-                 ts: str = "observed_at") -> DataFrame:
+                 ts: str = "observed_at", unit: str = BUCKET) -> DataFrame:
     """Values ``k`` rows back within each station, ``<measure>_lag_<k>``."""
-    w = _series(station, ts)
-    return filled.select(station, ts, *[
-        F.lag(F.col(m), k).over(w).alias(f"{m}_lag_{k}") for m in measures for k in lags])
+    base = filled.select(station, ts, *measures)
+    out = with_lags(base, measures, lags, station, ts, unit)
+    return out.select(station, ts, *[f"{m}_lag_{k}" for m in measures for k in lags])
 
 
 def moving_average(readings: DataFrame, windows: tuple[int, ...] = (24, 72),
                    measure: str = "pm25", start=None, end=None,
-                   station: str = "station", ts: str = "observed_at") -> DataFrame:
+                   station: str = "station", ts: str = "observed_at",
+                   unit: str = BUCKET) -> DataFrame:
     """Trailing means over the current row and the ``n - 1`` rows before it, per station.
 
     Nulls are skipped; a window with no value gives null.  Rows outside
-    ``[start, end]`` are removed before the windows are computed.
+    ``[start, end]`` are removed before the windows are computed.  Values are
+    summed exactly (decimals stay decimals) and divided once.
     """
     from stationflow.functions.parsing import parse_local_time
-    df = readings
+    df = readings.select(station, ts, measure)
     if start is not None:
         df = df.where(F.col(ts) >= parse_local_time(F.lit(str(start))))
     if end is not None:
         df = df.where(F.col(ts) <= parse_local_time(F.lit(str(end))))
-    w = _series(station, ts)
+    halo = with_halo(with_positions(df, station, ts, unit), max(windows) - 1, station)
+    w = bucket_window(station)
     m = F.col(measure)
-    return df.select(station, ts, m.cast("double").alias(measure), *[
+    out = halo.select(station, ts, "_halo", m.cast("double").alias(measure), *[
         F.try_divide(F.sum(m).over(w.rowsBetween(-(n - 1), Window.currentRow)).cast("double"),
-                     F.count(m).over(w.rowsBetween(-(n - 1), Window.currentRow)).cast("double"))
-        .alias(f"ma_{n}") for n in windows])
+                     F.count(m).over(w.rowsBetween(-(n - 1), Window.currentRow))
+                     .cast("double")).alias(f"ma_{n}") for n in windows])
+    return out.where(~F.col("_halo")).drop("_halo")
 
 
 def lag_correlation(readings: DataFrame, target: str = "pm25", driver: str = "wspm",
                     max_lag: int = 24, station: str = "station",
-                    ts: str = "observed_at") -> DataFrame:
+                    ts: str = "observed_at", unit: str = BUCKET) -> DataFrame:
     """Pearson correlation of ``target`` with ``driver`` 1..max_lag rows earlier, per station.
 
-    All lags come from one window pass; the pairs are then aggregated per
-    (station, lag) with centred sums, skipping incomplete pairs.  Rounded half
-    to even to 2 places.
+    All lags come from one bucketed window pass; the pairs are then aggregated
+    per (station, lag) with centred sums, skipping incomplete pairs.  Rounded
+    half to even to 2 places.
     """
-    w = _series(station, ts)
-    with_lags = readings.select(
-        station, F.col(target).cast("double").alias("_y"),
-        *[F.lag(F.col(driver).cast("double"), k).over(w).alias(f"_x{k}")
-          for k in range(1, max_lag + 1)])
-    lagged = with_lags.select(station, F.explode(F.array(*[
-        F.struct(F.lit(k).alias("lag"), F.col("_y").alias("y"), F.col(f"_x{k}").alias("x"))
+    base = readings.select(station, ts, F.col(target).cast("double").alias("_y"),
+                           F.col(driver).cast("double").alias("_x"))
+    lagged = with_lags(base, ["_x"], tuple(range(1, max_lag + 1)), station, ts, unit)
+    pairs = lagged.select(station, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col("_y").alias("y"), F.col(f"_x_lag_{k}").alias("x"))
         for k in range(1, max_lag + 1)])).alias("p"))
-    agg = (lagged.groupBy(station, F.col("p.lag").alias("lag"))
+    agg = (pairs.groupBy(station, F.col("p.lag").alias("lag"))
            .agg(F.regr_count("p.y", "p.x").alias("pairs"), F.regr_sxy("p.y", "p.x").alias("sxy"),
                 F.regr_sxx("p.y", "p.x").alias("sxx"), F.regr_syy("p.y", "p.x").alias("syy")))
     return agg.select(station, F.col("lag").cast("int"), F.col("pairs").cast("bigint"),

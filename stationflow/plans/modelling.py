@@ -113,36 +113,59 @@ FOREST_GRID = [
 ]
 
 
-def tune_forest(spark, data_dir, n: int = BOOTSTRAP_ROWS, tries: int = 5, seed: int = 42):
+def tune_forest(spark, data_dir, n: int = BOOTSTRAP_ROWS, tries: int = 5, seed: int = 42,
+                parallelism: int = 4):
     """Cross-validate five seeded settings of the grid on the bootstrap sample; refit the best.
 
-    MLlib forests have no minimum-rows-to-split setting; a split already needs
-    two leaves of at least ``min_leaf`` rows, so ``min_split`` is reported but
-    adds no constraint beyond ``2 * min_leaf``.
+    Every draw of the sample gets a fold from a hash of its draw number, so the
+    folds are those of the sample itself.  Each fit then trains on the distinct
+    rows of its folds weighted by how often they were drawn (MLlib's instance
+    weights), which is the same data as the repeated draws at a fraction of the
+    rows.  The fifteen fold fits run concurrently from a thread pool, so Spark
+    interleaves their jobs.  MLlib forests have no minimum-rows-to-split
+    setting; ``min_split`` is reported, and a split already needs two leaves of
+    at least ``min_leaf`` rows.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from concurrent.futures import ThreadPoolExecutor
 
     rows = labelled_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
-    sample = features.bootstrap_sample(train, n, seed)
-    sample = materialize(forest.as_vectors(sample).withColumn("target", F.col("label")))
+    sample = features.bootstrap_sample(train, n, seed).withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("draw")), F.lit(3)).cast("int"))
+    by_fold = materialize(
+        sample.groupBy("station", "observed_at", "fold")
+        .agg(F.count("*").cast("double").alias("weight"), F.first("features").alias("features"),
+             F.first("label").alias("label")))
     chosen = random.Random(seed).sample(FOREST_GRID, tries)
-    from pyspark.ml.regression import RandomForestRegressor
-    rf = RandomForestRegressor(featuresCol=forest.FEATURES_VECTOR, labelCol="target",
-                               seed=seed, maxBins=64, maxMemoryInMB=512, cacheNodeIds=True)
-    grid = []
-    for s in chosen:
-        grid.append({rf.numTrees: s["trees"], rf.maxDepth: s["depth"],
-                     rf.featureSubsetStrategy: s["features_rule"],
-                     rf.minInstancesPerNode: s["min_leaf"]})
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, numFolds=3, seed=seed,
-                        evaluator=RegressionEvaluator(labelCol="target", metricName="mse"))
-    fitted = cv.fit(sample)
-    best = int(min(range(len(chosen)), key=lambda i: fitted.avgMetrics[i]))
-    fitted.bestModel.write().save(job_dir(spark, "tune_forest"))
+
+    def settings_of(s):
+        return forest.ForestSettings(trees=s["trees"], depth=s["depth"],
+                                     features_rule=s["features_rule"], min_leaf=s["min_leaf"],
+                                     seed=seed)
+
+    def weighted(df):
+        return (df.groupBy("station", "observed_at")
+                .agg(F.sum("weight").alias("weight"), F.first("features").alias("features"),
+                     F.first("label").alias("label")))
+
+    def fold_mse(task):
+        i, fold = task
+        model = forest.fit_forest(weighted(by_fold.where(F.col("fold") != fold)),
+                                  settings_of(chosen[i]), weight_col="weight")
+        held = forest.predict(model, by_fold.where(F.col("fold") == fold), log_label=False)
+        err = F.col("label") - F.col("prediction")
+        r = held.agg((F.sum(err * err * F.col("weight")) / F.sum("weight")).alias("mse")).first()
+        return i, fold, float(r["mse"])
+
+    tasks = [(i, f) for i in range(len(chosen)) for f in range(3)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(fold_mse, tasks))
+    cv = [sum(m for i, _, m in results if i == k) / 3 for k in range(len(chosen))]
+    best = min(range(len(chosen)), key=lambda k: cv[k])
+    refit = forest.fit_forest(weighted(by_fold), settings_of(chosen[best]), weight_col="weight")
+    refit.write().save(job_dir(spark, "tune_forest"))
     out = [(s["trees"], s["depth"], s["features_rule"], s["min_leaf"], s["min_split"],
-            float(fitted.avgMetrics[i]), i == best) for i, s in enumerate(chosen)]
+            cv[i], i == best) for i, s in enumerate(chosen)]
     return spark.createDataFrame(
         out, "trees int, depth int, features_rule string, min_leaf int, min_split int, "
              "cv_mse double, chosen boolean")

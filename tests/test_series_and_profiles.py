@@ -148,3 +148,40 @@ def test_regression_metrics_and_residual_bins(spark):
     bins = evaluate.residual_distribution(res, bins=50).collect()
     assert len(bins) == 50 and sum(b["count"] for b in bins) == 10
     assert {b["bin"]: b["count"] for b in bins}[50] == 5
+
+
+def _long_panel(spark):
+    """Several days per station with gaps across day edges (made up for the tests)."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for s, n in (("A", 90), ("B", 40)):
+        hour = 0
+        for i in range(n):
+            hour += 1 if i % 17 else 9                       # jumps over whole days
+            v = None if (i % 5 == 0 or 20 <= i <= 45) else float(rng.integers(1, 500))
+            rows.append((s, T0 + dt.timedelta(hours=hour), v, float(rng.random())))
+    rows.append(("C", T0, None, None))
+    return spark.createDataFrame(rows, "station string, observed_at timestamp_ntz, "
+                                       "pm25 double, wspm double")
+
+
+def test_day_buckets_match_whole_series(spark):
+    df = _long_panel(spark)
+    src = _pdf(df)
+    filled = _pdf(timeseries.fill_gaps(df, measures=["pm25", "wspm"], unit="day"))
+    want = src.groupby("station")[["pm25", "wspm"]].transform(lambda s: s.ffill().bfill())
+    assert np.allclose(filled["pm25"].astype(float), want["pm25"].astype(float), equal_nan=True)
+    lags = _pdf(timeseries.lag_features(df, measures=["pm25"], unit="day"))
+    assert np.allclose(lags["pm25_lag_2"].astype(float),
+                       src.groupby("station")["pm25"].shift(2).astype(float), equal_nan=True)
+    ma = _pdf(timeseries.moving_average(df, windows=(24, 72), unit="day"))
+    for n in (24, 72):
+        want = src.groupby("station")["pm25"].transform(lambda s: s.rolling(n, 1).mean())
+        assert np.allclose(ma[f"ma_{n}"].astype(float), want.astype(float), equal_nan=True)
+    corr = {(r["station"], r["lag"]): r["correlation"]
+            for r in timeseries.lag_correlation(df, max_lag=24, unit="day").collect()}
+    for s, g in src.groupby("station"):
+        for k in (1, 7, 24):
+            want = g["pm25"].corr(g["wspm"].shift(k))
+            got = corr[(s, k)]
+            assert (got is None and (pd.isna(want))) or got == round(want, 2)
