@@ -136,10 +136,11 @@ def chronological_split(features: DataFrame) -> DataFrame:
 
 
 def index_rows(df: DataFrame, key: list[str], seed: int = SPLIT_SEED,
-               buckets: int = 256) -> DataFrame:
+               buckets: int = 4096) -> DataFrame:
     """Number rows 0..N-1 in a reproducible order without moving them to one task.
 
-    Rows are spread over hash buckets; each bucket is numbered by its own
+    Rows are spread over a fixed number of hash buckets (fixed, so the order
+    does not change with cluster settings); each bucket is numbered by its own
     window, and a bucket's offset is the running total of the bucket sizes
     before it, computed over the small table of bucket counts.
     """

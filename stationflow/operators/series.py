@@ -81,7 +81,7 @@ def bucket_window(station: str = "station") -> Window:
 
 
 def carried_values(positioned: DataFrame, columns: list[str],
-                   station: str = "station") -> DataFrame:
+                   station: str = "station", order: str = "pos") -> DataFrame:
     """Per (station, bucket): each column's last known value before the bucket and first after.
 
     Built from one summary row per bucket (its last and first non-null value
@@ -89,7 +89,7 @@ def carried_values(positioned: DataFrame, columns: list[str],
     """
     aggs = []
     for c in columns:
-        known = F.when(F.col(c).isNotNull(), F.col("pos"))
+        known = F.when(F.col(c).isNotNull(), F.col(order))
         aggs += [F.max_by(F.col(c), known).alias(f"_last_{c}"),
                  F.min_by(F.col(c), known).alias(f"_first_{c}")]
     per_bucket = positioned.groupBy(station, "_bucket").agg(*aggs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.profile import pearson
-from stationflow.operators.series import (BUCKET, bucket_window, carried_values,
+from stationflow.operators.series import (BUCKET, bucket_of, bucket_window, carried_values,
                                           with_halo, with_positions)
 from stationflow.schemas import LAGGED_MEASURES, MEASURES, NUMERIC_MEASURES
 
@@ -30,12 +30,13 @@ def fill_gaps(readings: DataFrame, measures: list[str] = MEASURES,
     """
     typed = readings.select(station, ts, *[
         F.col(m) if m == "wd" else F.col(m).cast("double").alias(m) for m in measures])
-    pos = with_positions(typed, station, ts, unit)
-    carried = carried_values(pos, measures, station)
-    fwd = bucket_window(station).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = (Window.partitionBy(station, "_bucket").orderBy(F.desc("pos"))
+    bucketed = typed.withColumn("_bucket", bucket_of(F.col(ts), unit))
+    carried = carried_values(bucketed, measures, station, order=ts)
+    fwd = (Window.partitionBy(station, "_bucket").orderBy(F.col(ts))
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = pos.join(carried, [station, "_bucket"], "left")
+    bwd = (Window.partitionBy(station, "_bucket").orderBy(F.desc(ts))
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = bucketed.join(carried, [station, "_bucket"], "left")
     return joined.select(station, ts, *[
         F.coalesce(F.last(m, ignorenulls=True).over(fwd), F.col(f"_prev_{m}"),
                    F.last(m, ignorenulls=True).over(bwd), F.col(f"_next_{m}")).alias(m)

@@ -43,6 +43,24 @@ class RelationalTables:
                            self.read(spark, "air_quality_readings"),
                            self.read(spark, "weather_readings"))
 
+    def view_between(self, spark: SparkSession, start: str, end: str) -> DataFrame:
+        """Readings with ``start <= observed_at <= end`` read with pruning.
+
+        The year predicate skips whole partition folders and the date predicate
+        lets Parquet statistics skip row groups, before the exact time filter.
+        """
+        from stationflow.functions.parsing import parse_local_time
+        lo, hi = parse_local_time(F.lit(start)), parse_local_time(F.lit(end))
+        obs = (spark.read.parquet(self.path("observations"))
+               .where((F.col("year_part") >= F.year(lo)) & (F.col("year_part") <= F.year(hi)))
+               .where((F.col("observed_date") >= F.to_date(lo))
+                      & (F.col("observed_date") <= F.to_date(hi)))
+               .where((F.col("observed_at") >= lo) & (F.col("observed_at") <= hi))
+               .drop("year_part", "observed_date"))
+        return hourly_view(self.read(spark, "stations"), obs,
+                           self.read(spark, "air_quality_readings"),
+                           self.read(spark, "weather_readings"))
+
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("errorifexists")
