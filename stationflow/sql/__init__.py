@@ -119,6 +119,78 @@ ORDER BY timestamp, station"""
 LATEST_DOCUMENT = "SELECT * FROM reading_docs ORDER BY timestamp DESC, station DESC LIMIT 1"
 
 
+NUMERIC = ["pm25", "pm10", "so2", "no2", "co", "o3", "temp", "pres", "dewp", "rain", "wspm"]
+DOC_FIELDS = {"pm25": "pollutants.PM2_5", "pm10": "pollutants.PM10", "so2": "pollutants.SO2",
+              "no2": "pollutants.NO2", "co": "pollutants.CO", "o3": "pollutants.O3",
+              "temp": "weather.TEMP", "pres": "weather.PRES", "dewp": "weather.DEWP",
+              "rain": "weather.RAIN", "wd": "weather.wd", "wspm": "weather.WSPM"}
+
+FLATTEN_DOCUMENTS = "SELECT _id, station, try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S') AS observed_at, " \
+    + ", ".join(f"{DOC_FIELDS[m]} AS {m}" for m in MEASURES) + " FROM reading_docs"
+
+UNION_LAYOUTS = ("SELECT 'relational' AS layout, station, observed_at, "
+                 + ", ".join(m if m == "wd" else f"CAST({m} AS DOUBLE) AS {m}" for m in MEASURES)
+                 + " FROM readings UNION ALL SELECT 'document', station, "
+                 + "try_strptime(timestamp, '%Y-%m-%dT%H:%M:%S'), "
+                 + ", ".join(DOC_FIELDS[m] for m in MEASURES) + " FROM reading_docs")
+
+DESCRIBE_MEASURES = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count({m}) AS count, avg(CAST({m} AS DOUBLE)) AS mean, "
+    f"CASE WHEN count({m}) >= 2 THEN stddev_samp(CAST({m} AS DOUBLE)) END AS std, "
+    f"min(CAST({m} AS DOUBLE)) AS min, quantile_cont(CAST({m} AS DOUBLE), 0.25) AS q25, "
+    f"quantile_cont(CAST({m} AS DOUBLE), 0.5) AS q50, quantile_cont(CAST({m} AS DOUBLE), 0.75) AS q75, "
+    f"max(CAST({m} AS DOUBLE)) AS max FROM readings" for m in NUMERIC)
+
+FILLED = ", filled AS (SELECT station, observed_at, " + ", ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER (PARTITION BY station ORDER BY observed_at "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), first_value({c} IGNORE NULLS) OVER "
+    f"(PARTITION BY station ORDER BY observed_at ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {m}"
+    for m, c in ((m, m if m == "wd" else f"CAST({m} AS DOUBLE)") for m in MEASURES)) + " FROM readings)"
+
+FILL_GAPS = "SELECT * FROM filled"
+
+LAG_FEATURES = "SELECT station, observed_at, " + ", ".join(
+    f"lag({m}, {k}) OVER (PARTITION BY station ORDER BY observed_at) AS {m}_lag_{k}"
+    for m in ["pm25", "so2", "no2", "co", "temp", "wspm"] for k in (1, 2)) + " FROM filled"
+
+MOVING_AVERAGE = """
+SELECT station, observed_at, CAST(pm25 AS DOUBLE) AS pm25,
+  CAST(sum(pm25) OVER w24 AS DOUBLE) / nullif(count(pm25) OVER w24, 0) AS ma_24,
+  CAST(sum(pm25) OVER w72 AS DOUBLE) / nullif(count(pm25) OVER w72, 0) AS ma_72
+FROM readings
+WINDOW w24 AS (PARTITION BY station ORDER BY observed_at ROWS BETWEEN 23 PRECEDING AND CURRENT ROW),
+       w72 AS (PARTITION BY station ORDER BY observed_at ROWS BETWEEN 71 PRECEDING AND CURRENT ROW)"""
+
+TIME_FEATURES = """
+SELECT station, observed_at, CAST(year(observed_at) AS INTEGER) AS year,
+  CAST(month(observed_at) AS INTEGER) AS month, CAST(day(observed_at) AS INTEGER) AS day,
+  CAST(hour(observed_at) AS INTEGER) AS hour, CAST(isodow(observed_at) - 1 AS INTEGER) AS day_of_week,
+  CASE WHEN month(observed_at) IN (12, 1, 2) THEN 'Winter' WHEN month(observed_at) IN (3, 4, 5) THEN 'Spring'
+       WHEN month(observed_at) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
+  sin(2 * pi() * hour(observed_at) / 24) AS hour_sin, cos(2 * pi() * hour(observed_at) / 24) AS hour_cos,
+  sin(2 * pi() * month(observed_at) / 12) AS month_sin, cos(2 * pi() * month(observed_at) / 12) AS month_cos,
+  station || '_' || strftime(observed_at, '%Y-%m-%dT%H:%M:%S') AS doc_key
+FROM readings"""
+
+CORRELATION_MATRIX = " UNION ALL ".join(
+    f"SELECT '{x}' AS x, '{y}' AS y, count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) AS pairs, "
+    f"CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2 "
+    f"AND var_pop(CASE WHEN {y} IS NOT NULL THEN CAST({x} AS DOUBLE) END) > 0 "
+    f"AND var_pop(CASE WHEN {x} IS NOT NULL THEN CAST({y} AS DOUBLE) END) > 0 "
+    f"THEN corr(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) END AS r FROM readings"
+    for i, x in enumerate(NUMERIC) for y in NUMERIC[i + 1:])
+
+STATION_COVERAGE = """
+SELECT station, min(observed_at) AS first_hour, max(observed_at) AS last_hour, count(*) AS readings,
+  CAST(date_diff('hour', min(observed_at), max(observed_at)) + 1 AS BIGINT) AS expected,
+  CAST(date_diff('hour', min(observed_at), max(observed_at)) + 1 - count(*) AS BIGINT) AS missing_hours,
+  CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM (SELECT station, observed_at,
+        date_diff('hour', lag(observed_at) OVER (PARTITION BY station ORDER BY observed_at), observed_at) - 1 AS gap
+      FROM readings)
+GROUP BY station"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     return {
@@ -141,6 +213,15 @@ def oracle_queries() -> dict[str, str]:
         "worst_readings": WORST_READINGS,
         "doc_time_range": DOC_TIME_RANGE,
         "latest_document": LATEST_DOCUMENT,
+        "flatten_documents": FLATTEN_DOCUMENTS,
+        "union_layouts": _on_readings(UNION_LAYOUTS),
+        "describe_measures": _on_readings(DESCRIBE_MEASURES),
+        "fill_gaps": _readings_cte() + FILLED + "\n" + FILL_GAPS,
+        "lag_features": _readings_cte() + FILLED + "\n" + LAG_FEATURES,
+        "moving_average": _on_readings(MOVING_AVERAGE),
+        "time_features": _on_readings(TIME_FEATURES),
+        "correlation_matrix": _on_readings(CORRELATION_MATRIX),
+        "station_coverage": _on_readings(STATION_COVERAGE),
     }
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stationflow.plans import catalog
+from stationflow.plans import catalog, modelling
 from stationflow.sql import oracle_queries, station_registry_sql
 from tests.helpers import assert_rows_match, duckdb_rows
 
@@ -30,6 +30,15 @@ QUERIES = {
     "worst_readings": catalog.worst_readings,
     "doc_time_range": catalog.doc_time_range,
     "latest_document": catalog.latest_document,
+    "flatten_documents": catalog.flatten_documents,
+    "union_layouts": catalog.union_layouts,
+    "describe_measures": catalog.describe_measures,
+    "fill_gaps": catalog.fill_gaps,
+    "lag_features": catalog.lag_features,
+    "moving_average": catalog.moving_average,
+    "time_features": modelling.time_features,
+    "correlation_matrix": catalog.correlation_matrix,
+    "station_coverage": catalog.station_coverage,
 }
 
 
