@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import audit, docstore, documents, load, profile, timeseries
+from stationflow.operators import (audit, docstore, documents, exceedance, load, profile,
+                                   timeseries)
 from stationflow.plans.loads import load_documents_job, load_relational_job
 from stationflow.sources import tables
 from stationflow.storage import job_dir
@@ -277,3 +278,15 @@ def lag_correlation(spark, data_dir):
 
 def strongest_lags(spark, data_dir):
     return timeseries.strongest_lags(timeseries.lag_correlation(readings(spark, data_dir)))
+
+
+# ---- exceedance reports -----------------------------------------------------------------
+
+def station_daily_peaks(spark, data_dir):
+    """Per station and day, the peak PM2.5 and its hour, for daily exceedance reports."""
+    return exceedance.station_daily_peaks(readings(spark, data_dir))
+
+
+def exceedance_streaks(spark, data_dir):
+    """Per station, the longest run of consecutive hours above the hazardous level."""
+    return exceedance.exceedance_streaks(readings(spark, data_dir))

@@ -190,6 +190,23 @@ FROM (SELECT station, observed_at,
       FROM readings)
 GROUP BY station"""
 
+STATION_DAILY_PEAKS = """
+SELECT station, CAST(observed_at AS DATE) AS day, max(CAST(pm25 AS DOUBLE)) AS peak_pm25,
+  CAST(arg_min(hour(observed_at), CASE WHEN pm25 IS NOT NULL THEN (-pm25, hour(observed_at)) END) AS INTEGER) AS peak_hour,
+  count(*) AS readings, count(*) FILTER (WHERE pm25 > 300) AS above_level
+FROM readings GROUP BY station, CAST(observed_at AS DATE)"""
+
+EXCEEDANCE_STREAKS = """
+SELECT station, arg_max(n, (n, -epoch(start))) AS streak_hours,
+       arg_max(start, (n, -epoch(start))) AS streak_start, sum(n) AS hazardous_hours
+FROM (SELECT station, island, count(*) AS n, min(observed_at) AS start
+      FROM (SELECT station, observed_at,
+              date_diff('hour', TIMESTAMP '1970-01-01', observed_at)
+                - row_number() OVER (PARTITION BY station ORDER BY observed_at) AS island
+            FROM readings WHERE pm25 > 300)
+      GROUP BY station, island)
+GROUP BY station"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL."""
@@ -222,6 +239,8 @@ def oracle_queries() -> dict[str, str]:
         "time_features": _on_readings(TIME_FEATURES),
         "correlation_matrix": _on_readings(CORRELATION_MATRIX),
         "station_coverage": _on_readings(STATION_COVERAGE),
+        "station_daily_peaks": _on_readings(STATION_DAILY_PEAKS),
+        "exceedance_streaks": _on_readings(EXCEEDANCE_STREAKS),
     }
 
 

@@ -39,6 +39,8 @@ QUERIES = {
     "time_features": modelling.time_features,
     "correlation_matrix": catalog.correlation_matrix,
     "station_coverage": catalog.station_coverage,
+    "station_daily_peaks": catalog.station_daily_peaks,
+    "exceedance_streaks": catalog.exceedance_streaks,
 }
 
 

@@ -150,6 +150,23 @@ def test_regression_metrics_and_residual_bins(spark):
     assert {b["bin"]: b["count"] for b in bins}[50] == 5
 
 
+def test_streak_crosses_month_edge_and_daily_peaks(spark):
+    from stationflow.operators import exceedance
+    edge = dt.datetime(2018, 1, 31, 22)
+    values = [350, 301, 400, 310, 100, 500, 305]              # hours 22..04, then 05
+    rows = [("A", edge + dt.timedelta(hours=i), float(v)) for i, v in enumerate(values)]
+    rows += [("A", edge + dt.timedelta(hours=9), 999.0), ("B", edge, None)]
+    df = spark.createDataFrame(rows, "station string, observed_at timestamp_ntz, pm25 double")
+    (s,) = exceedance.exceedance_streaks(df).collect()
+    assert (s["station"], s["streak_hours"], s["streak_start"], s["hazardous_hours"]) == \
+        ("A", 4, edge, 7)
+    peaks = {(r["station"], r["day"]): r for r in exceedance.station_daily_peaks(df).collect()}
+    feb = peaks[("A", dt.date(2018, 2, 1))]
+    assert (feb["peak_pm25"], feb["peak_hour"], feb["readings"], feb["above_level"]) == \
+        (999.0, 7, 6, 5)
+    assert peaks[("B", dt.date(2018, 1, 31))]["peak_pm25"] is None
+
+
 def _long_panel(spark):
     """Several days per station with gaps across day edges (made up for the tests)."""
     rng = np.random.default_rng(11)
