@@ -3,20 +3,19 @@
 The PM2.5 model sees, for each complete reading, 17 same-hour features, 12
 lagged values and one indicator per station of the network, in a fixed order
 that training and serving share.  The station vocabulary is computed by Spark
-and attached to rows with an equi-join on the station; it never passes
-through the driver.
+as one row and broadcast to the feature rows; it never passes through the
+driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.calendar import cyclical, document_key, season_of
 from stationflow.functions.wind import wind_components as wind_uv
 from stationflow.functions.wind import wind_degrees
+from stationflow.operators.evaluate import attach_one_row
 from stationflow.operators.series import with_positions
 from stationflow.operators.timeseries import fill_gaps, with_lags
 from stationflow.schemas import BASE_FEATURES, LAG_FEATURES, LAGGED_MEASURES
@@ -50,15 +49,13 @@ def wind_components(filled: DataFrame) -> DataFrame:
 
 
 def station_vocabulary(readings: DataFrame) -> DataFrame:
-    """Each station with the sorted list of all stations: the one-hot vocabulary.
+    """One row holding the sorted list of all stations: the one-hot vocabulary.
 
-    One row per station; the list is attached with a window over this small
-    table, so rows can pick it up with an equi-join on their station.
+    Its size is the number of stations; rows pick it up through a broadcast of
+    this single row.
     """
-    everything = Window.orderBy("station").rowsBetween(Window.unboundedPreceding,
-                                                       Window.unboundedFollowing)
     return (readings.select("station").distinct()
-            .withColumn("vocabulary", F.collect_list("station").over(everything)))
+            .agg(F.array_sort(F.collect_list("station")).alias("vocabulary")))
 
 
 def feature_names_column(vocabulary: Column) -> Column:
@@ -96,8 +93,7 @@ def feature_table(readings: DataFrame) -> DataFrame:
     rows, which lack lags, and columns that stay null after filling).
     """
     rows = feature_rows(readings)
-    vocab = station_vocabulary(readings)
-    joined = rows.join(vocab, "station")
+    joined = attach_one_row(rows, station_vocabulary(readings))
     feats = feature_vector([F.col(c) for c in BASE_FEATURES], [F.col(c) for c in LAG_FEATURES],
                            F.col("station"), F.col("vocabulary"))
     out = joined.select("station", "observed_at", feats.alias("features"),

@@ -324,9 +324,7 @@ def serving_vector(reading: DataFrame, vocabulary: DataFrame) -> DataFrame:
                  "wind_u": u, "wind_v": v}
     base = [base_cols[c] for c in BASE_FEATURES]
     lags = [num[m] for m in LAGGED_MEASURES for _ in (1, 2)]
-    voc = vocabulary.select(F.collect_list("station").alias("v")).select(
-        F.array_sort("v").alias("vocabulary"))
-    with_voc = evaluate.attach_one_row(reading, voc)
+    with_voc = evaluate.attach_one_row(reading, features.station_vocabulary(vocabulary))
     return with_voc.withColumn("features", features.feature_vector(
         base, lags, F.col("station"), F.col("vocabulary"))).drop("vocabulary")
 

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators import evaluate, features, forest, load, network
+from stationflow.operators import features, forest, load, network
 from stationflow.sources.csv_landing import scan_landing_csv
 from stationflow.sources.export import readings_json
 from stationflow.streaming.readings import (RAW_SCHEMA, stream_hazard_alerts_job,
