@@ -74,98 +74,121 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_raw_rows(spark, data_dir):
+    """Quarantine: raw lines whose time parts are not a real hour, one row per line."""
     return load.rejected_lines(_raw(spark, data_dir))
 
 
 def raw_field_issues(spark, data_dir):
+    """Raw measure fields that are neither a missing-value token nor a number."""
     return load.field_issues(_raw(spark, data_dir))
 
 
 def load_report(spark, data_dir):
+    """Per delivered file: rows, distinct lines, rejected lines, hour range and revised keys."""
     return audit.load_report(_raw(spark, data_dir))
 
 
 def document_load_counts(spark, data_dir):
+    """Per delivered file: documents an idempotent load inserts and skips."""
     return documents.document_load_counts(_raw(spark, data_dir))
 
 
 def station_dimension(spark, data_dir):
+    """The registry brought up to date with every station name in valid lines."""
     return registry(spark, data_dir)
 
 
 def duplicate_keys(spark, data_dir):
+    """Station-hours delivered on more than one distinct valid line."""
     return audit.duplicate_keys(_raw(spark, data_dir))
 
 
 def constraint_audit(spark, data_dir):
+    """Registry and reading rule violations: unregistered, undeletable, duplicated."""
     return audit.constraint_audit(_sites(spark, data_dir), readings(spark, data_dir),
                                   _raw(spark, data_dir))
 
 
 def table_counts(spark, data_dir):
+    """One row with the size of every table the loads write."""
     return audit.table_counts(registry(spark, data_dir), readings(spark, data_dir),
                               collection(spark, data_dir), _raw(spark, data_dir))
 
 
 def approx_station_hours(spark, data_dir):
+    """Per station: exact line count and approximate distinct hours delivered."""
     return audit.approx_station_hours(_raw(spark, data_dir))
 
 
 # ---- profiles of the loaded readings -------------------------------------------------
 
 def null_counts(spark, data_dir):
+    """One row of null counts per measure over the loaded readings."""
     return profile.null_counts(readings(spark, data_dir))
 
 
 def missing_report(spark, data_dir):
+    """Missing values per measure, count and percentage, worst first."""
     return profile.missing_report(readings(spark, data_dir))
 
 
 def describe_measures(spark, data_dir):
+    """Count, mean, deviation, min, exact quartiles and max per numeric measure."""
     return profile.describe_measures(readings(spark, data_dir))
 
 
 def approx_describe(spark, data_dir):
+    """As describe_measures with sketch-based quartiles for very large inputs."""
     return profile.describe_measures(readings(spark, data_dir), approximate=True)
 
 
 def histogram_bins(spark, data_dir):
+    """Counts in 60 equal-width bins per numeric measure."""
     return profile.histogram_bins(readings(spark, data_dir))
 
 
 def kernel_density(spark, data_dir):
+    """Gaussian density curve per numeric measure on 200 grid points."""
     return profile.kernel_density(readings(spark, data_dir))
 
 
 def correlation_matrix(spark, data_dir):
+    """Pairwise-complete Pearson correlations of the eleven numeric measures."""
     return profile.correlation_matrix(readings(spark, data_dir))
 
 
 def monthly_mean_by_station(spark, data_dir):
+    """Mean of each measure per station and month, empty months kept."""
     return profile.monthly_mean_by_station(readings(spark, data_dir))
 
 
 def monthly_mean(spark, data_dir):
+    """Mean PM2.5 per calendar month over all readings, to 2 places."""
     return profile.monthly_mean(readings(spark, data_dir))
 
 
 def hourly_profile(spark, data_dir):
+    """Mean PM2.5 by hour of day."""
     return profile.hourly_profile(readings(spark, data_dir))
 
 
 def weekday_profile(spark, data_dir):
+    """Mean PM2.5 by day of week, Monday first."""
     return profile.weekday_profile(readings(spark, data_dir))
 
 
 def station_means(spark, data_dir):
+    """Unrounded mean PM2.5 per station with its rank."""
     return profile.station_means(readings(spark, data_dir))
 
 
 def wind_direction_frequency(spark, data_dir):
+    """The five most frequent wind directions."""
     return profile.category_frequency(readings(spark, data_dir), "wd", 5)
 
 
 def top_stations(spark, data_dir):
+    """The five stations with the highest mean PM2.5, through the relational tables."""
     rd = readings(spark, data_dir)
     parts = load.normalise(rd)
     return profile.top_stations(registry(spark, data_dir), parts["observations"],
@@ -173,15 +196,18 @@ def top_stations(spark, data_dir):
 
 
 def latest_reading(spark, data_dir):
+    """The most recent reading; ties go to the last station name."""
     return profile.latest_reading(readings(spark, data_dir))
 
 
 def time_range(spark, data_dir, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1],
                station=None, limit=None):
+    """Readings between two times, oldest first, optionally for one station."""
     return profile.time_range(readings(spark, data_dir), start, end, station, limit)
 
 
 def station_coverage(spark, data_dir):
+    """Per station: span, readings, missing hours and the longest gap."""
     return profile.station_coverage(readings(spark, data_dir))
 
 
@@ -197,39 +223,48 @@ def export_json_lines(spark, data_dir):
 # ---- the document store ----------------------------------------------------------------
 
 def flatten_documents(spark, data_dir):
+    """Stored documents in the flat reading schema."""
     return documents.flatten_documents(_docs(spark, data_dir))
 
 
 def hazardous_hours(spark, data_dir):
+    """Per station of the document store: hours above 300 and their peak."""
     return docstore.hazardous_hours(_docs(spark, data_dir))
 
 
 def seasonal_stats(spark, data_dir):
+    """PM2.5 statistics per stored season in the document store."""
     return docstore.seasonal_stats(_docs(spark, data_dir))
 
 
 def season_ratio(spark, data_dir):
+    """Winter mean over summer mean, from the rounded seasonal means."""
     return docstore.season_ratio(docstore.seasonal_stats(_docs(spark, data_dir)))
 
 
 def station_ranking(spark, data_dir):
+    """Document-store stations ranked by mean PM2.5."""
     return docstore.station_ranking(_docs(spark, data_dir))
 
 
 def worst_readings(spark, data_dir):
+    """The ten highest PM2.5 documents above 300."""
     return docstore.worst_readings(_docs(spark, data_dir))
 
 
 def doc_time_range(spark, data_dir, start=DEFAULT_DOC_RANGE[0], end=DEFAULT_DOC_RANGE[1],
                    station=None):
+    """Documents between two times compared as ISO text, as the store does."""
     return docstore.doc_time_range(_docs(spark, data_dir), start, end, station)
 
 
 def latest_document(spark, data_dir):
+    """The document with the greatest timestamp text."""
     return docstore.latest_document(_docs(spark, data_dir))
 
 
 def doc_consistency_issues(spark, data_dir):
+    """Stored documents whose parts contradict themselves."""
     return docstore.doc_consistency_issues(_docs(spark, data_dir))
 
 
@@ -261,22 +296,27 @@ def layout_agreement(spark, data_dir):
 # ---- series ------------------------------------------------------------------------------
 
 def fill_gaps(spark, data_dir):
+    """Measures filled forward, then backward, within each station."""
     return timeseries.fill_gaps(readings(spark, data_dir))
 
 
 def lag_features(spark, data_dir):
+    """Values one and two rows back per station for six measures."""
     return timeseries.lag_features(timeseries.fill_gaps(readings(spark, data_dir)))
 
 
 def moving_average(spark, data_dir, start=None, end=None):
+    """Trailing 24- and 72-reading mean PM2.5 per station."""
     return timeseries.moving_average(readings(spark, data_dir), start=start, end=end)
 
 
 def lag_correlation(spark, data_dir):
+    """Correlation of PM2.5 with wind speed 1 to 24 rows earlier, per station."""
     return timeseries.lag_correlation(readings(spark, data_dir))
 
 
 def strongest_lags(spark, data_dir):
+    """Per station, the five most strongly correlated wind-speed lags."""
     return timeseries.strongest_lags(timeseries.lag_correlation(readings(spark, data_dir)))
 
 

@@ -31,22 +31,27 @@ BOOTSTRAP_ROWS = 150_000
 # ---- features ---------------------------------------------------------------------------
 
 def time_features(spark, data_dir):
+    """Calendar parts, season, cyclical encodings and document key of every reading."""
     return features.time_features(catalog.readings(spark, data_dir))
 
 
 def wind_components(spark, data_dir):
+    """Wind direction in degrees and its east-west and north-south parts."""
     return features.wind_components(catalog.fill_gaps(spark, data_dir))
 
 
 def feature_table(spark, data_dir):
+    """The model input: one ordered feature vector and label per complete reading."""
     return features.feature_table(catalog.readings(spark, data_dir))
 
 
 def split_assignment(spark, data_dir):
+    """Reproducible shuffled 80/10/10 split of the model input."""
     return features.split_assignment(feature_table(spark, data_dir))
 
 
 def chronological_split(spark, data_dir):
+    """Per station, the earliest 80% train, the next 10% validation, the rest test."""
     return features.chronological_split(feature_table(spark, data_dir))
 
 
@@ -59,6 +64,7 @@ def labelled_rows(spark: SparkSession, data_dir: str, chronological: bool = Fals
 
 
 def bootstrap_sample(spark, data_dir, n: int = BOOTSTRAP_ROWS):
+    """Draws with replacement from the training rows, for the forest search."""
     rows = labelled_rows(spark, data_dir).where(F.col("split") == "train")
     return features.bootstrap_sample(rows, n).select("draw", "station", "observed_at")
 
@@ -230,14 +236,17 @@ def lag_baseline(spark, data_dir) -> DataFrame:
 
 
 def regression_metrics(spark, data_dir):
+    """Per-split accuracy of the default predictions (the previous hour's PM2.5)."""
     return evaluate.regression_metrics(lag_baseline(spark, data_dir))
 
 
 def residual_table(spark, data_dir):
+    """Actual, predicted and residual per row of the default predictions."""
     return evaluate.residual_table(lag_baseline(spark, data_dir))
 
 
 def residual_distribution(spark, data_dir):
+    """Histogram of the default predictions' residuals per split."""
     res = residual_table(spark, data_dir).withColumn("model", F.lit("lag_1"))
     return evaluate.residual_distribution(res)
 
