@@ -15,7 +15,7 @@ from stationflow.operators import (audit, docstore, documents, exceedance, load,
                                    timeseries)
 from stationflow.plans.loads import load_documents_job, load_relational_job
 from stationflow.sources import tables
-from stationflow.storage import job_dir
+from stationflow.storage import job_dir, materialize
 
 # Default range of the range endpoints' checks.
 DEFAULT_RANGE = ("2018-01-01", "2018-01-03 00:00")
@@ -34,9 +34,22 @@ def _docs(spark, data_dir):
     return tables.reading_docs(spark, data_dir)
 
 
+_LOADED: dict[tuple[str, str], DataFrame] = {}
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded hourly readings, computed lazily from the raw lines and the registry."""
-    return load.hourly_readings(_raw(spark, data_dir), _sites(spark, data_dir))
+    """The loaded hourly readings of a data folder, as every query reads them.
+
+    They are derived from the raw lines and the registry once per session and
+    folder and kept as a reliable checkpoint in the shared folder, the way a
+    team loads once and then queries the loaded table; later jobs read the
+    checkpoint instead of re-aggregating the raw lines.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _LOADED:
+        _LOADED[key] = materialize(
+            load.hourly_readings(_raw(spark, data_dir), _sites(spark, data_dir)))
+    return _LOADED[key]
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
