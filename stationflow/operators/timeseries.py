@@ -89,17 +89,17 @@ def moving_average(readings: DataFrame, windows: tuple[int, ...] = (24, 72),
     return out.where(~F.col("_halo")).drop("_halo")
 
 
-def lag_correlation(readings: DataFrame, target: str = "pm25", driver: str = "wspm",
+def lag_correlation(readings: DataFrame, target: str = "pm25", predictor: str = "wspm",
                     max_lag: int = 24, station: str = "station",
                     ts: str = "observed_at", unit: str = BUCKET) -> DataFrame:
-    """Pearson correlation of ``target`` with ``driver`` 1..max_lag rows earlier, per station.
+    """Pearson correlation of ``target`` with ``predictor`` 1..max_lag rows earlier, per station.
 
     All lags come from one bucketed window pass; the pairs are then aggregated
     per (station, lag) with centred sums, skipping incomplete pairs.  Rounded
     half to even to 2 places.
     """
     base = readings.select(station, ts, F.col(target).cast("double").alias("_y"),
-                           F.col(driver).cast("double").alias("_x"))
+                           F.col(predictor).cast("double").alias("_x"))
     lagged = with_lags(base, ["_x"], tuple(range(1, max_lag + 1)), station, ts, unit)
     pairs = lagged.select(station, F.explode(F.array(*[
         F.struct(F.lit(k).alias("lag"), F.col("_y").alias("y"), F.col(f"_x_lag_{k}").alias("x"))
