@@ -53,9 +53,14 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station registry after a load: known sites plus stations first seen in valid lines."""
-    valid = load.valid_lines(_raw(spark, data_dir))
-    return load.register_stations(_sites(spark, data_dir), load.station_first_seen(valid))
+    """The station registry after a load: known sites plus stations first seen in valid lines.
+
+    A station's first valid line is the earliest first line of its readings, so
+    the registry comes from the loaded readings without rescanning raw lines.
+    """
+    first = readings(spark, data_dir).groupBy("station").agg(
+        F.min(F.struct("source_file", "source_row_no")).alias("first_seen"))
+    return load.register_stations(_sites(spark, data_dir), first)
 
 
 def collection(spark: SparkSession, data_dir: str) -> DataFrame:
