@@ -216,6 +216,13 @@ def observation_id(station_id: Column, observed_at: Column) -> Column:
     return station_id.cast("bigint") * F.lit(10_000_000_000) + secs
 
 
+def lookup_by_id(readings: DataFrame, ids: DataFrame, id_col: str = "observation_id") -> DataFrame:
+    """Full readings for a table of surrogate ids (a left-semi join, so ids may repeat)."""
+    keyed = readings.withColumn(
+        id_col, observation_id(F.col("station_id"), F.col("observed_at")))
+    return keyed.join(ids.select(id_col), id_col, "left_semi")
+
+
 def normalise(readings: DataFrame, loaded_at: Column | None = None) -> dict[str, DataFrame]:
     """Split hourly readings into the observation, air-quality and weather tables."""
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
