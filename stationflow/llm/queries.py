@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import packing
+from stationflow.llm import packing, quality_rules, toxicity, url_filter
+from stationflow.llm.labels import fold
 from stationflow.sources.tables import read_table
 
 
@@ -19,3 +20,38 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                                     packing.default_tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+#: Site rules of the crawl, as host, path and verdict.
+URL_RULES = (url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
+             url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages to keep, by the site rules and else by the url's likeness to them."""
+    judged = url_filter.judge_urls(
+        read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+#: Quality labels of this fold, by checksum of the document's id, are never learnt from.
+HELD_OUT_FOLD = (5, 0)
+
+
+def score_corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document's text is, by rules learnt from labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_rules.fit_rules(docs, read_table(spark, data_dir, "labels"),
+                                    held_out_fold=HELD_OUT_FOLD)
+    folds, k = HELD_OUT_FOLD
+    return quality_rules.score_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold(F.col("doc_id"), folds) == k).alias("held_out"),
+        F.col("quality").alias("score"), F.col("good").cast("int").alias("predicted"))
+
+
+def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How severely toxic each document is, and whether to reject it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_severity(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.grade_documents(docs.select("doc_id", "text"), model) \
+        .select("doc_id", "severity", "toxic")
