@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import packing, quality_rules, toxicity, url_filter
+from stationflow.llm import (context_trees, embedding_dedup, neighbours, packing, pieces,
+                             quality_rules, simhash, substring_dedup, toxicity, url_filter)
 from stationflow.llm.labels import fold
 from stationflow.sources.tables import read_table
 
@@ -55,3 +56,43 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_severity(docs, read_table(spark, data_dir, "labels"))
     return toxicity.grade_documents(docs.select("doc_id", "text"), model) \
         .select("doc_id", "severity", "toxic")
+
+
+def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence-piece ids of every document, and whether decoding them restores the text."""
+    model = packing.default_tokenizer("piece_bpe_32k.model")
+    encoded = read_table(spark, data_dir, "documents") \
+        .select("doc_id", "text", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    restored = pieces.decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of what is left."""
+    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near duplicates it belongs to."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
+
+
+def score_corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under models of the corpus, a seventh of which they never saw."""
+    return context_trees.score_texts(read_table(spark, data_dir, "documents"),
+                                     fold(F.col("doc_id"), 7) == 2)
+
+
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label: each one's links, group and whether it stays."""
+    return embedding_dedup.link_near_vectors(read_table(spark, data_dir, "embeddings"))
