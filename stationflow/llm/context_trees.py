@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).cast("int").alias("chunk"))
 
-    def tell(key, table: pa.Table) -> pa.Table:
+    def tell(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         words = Vocabulary(table)
         learnt = ~table["held_out"].to_numpy(zero_copy_only=False)[words.doc]
         counts = np.bincount(words.word[learnt], minlength=len(words.keys))
@@ -214,13 +214,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         grid[:, node] = values
     top = top_levels(*grid)
 
-    def answer_words(key, table: pa.Table) -> pa.Table:
+    def answer_words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         items = unpack(table, types)
         _, at = np.unique(items["keys"], return_inverse=True)
         return pack("bucket", key[0].as_py(), items["chunk"],
                     {"keys": items["keys"], "values": np.bincount(at, items["values"])[at]})
 
-    def answer_sequences(key, table: pa.Table) -> pa.Table:
+    def answer_sequences(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         items = unpack(table, types)
         found, at = np.unique(items["keys"], return_inverse=True)
         trees = Subtrees(found, np.bincount(at, items["values"]))

@@ -96,12 +96,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         at = at[cover[words.place[at] % period]]
         return at, words.window_hashes(at, anchor, BASES[0])
 
-    def tell_anchors(key, table: pa.Table) -> pa.Table:
+    def tell_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, counts = np.unique(anchors_of(Words(table))[1], return_counts=True)
         return pack("chunk", _number(key), _buckets(keys, buckets),
                     {"keys": keys, "often": counts > 1})
 
-    def find_shared(key, table: pa.Table) -> pa.Table:
+    def find_shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         told = unpack(table, {"keys": "u8", "often": "?"})
         order = np.argsort(told["keys"], kind="stable")
         keys = told["keys"][order]
@@ -111,7 +111,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         shared[:-1] |= same
         return pack("bucket", _number(key), told["chunk"][order][shared], {"keys": keys[shared]})
 
-    def tell_windows(key, table: pa.Table, shared: pa.Table) -> pa.Table:
+    def tell_windows(key: tuple[pa.Scalar, ...], table: pa.Table, shared: pa.Table) -> pa.Table:
         words = Words(table)
         at, hashes = anchors_of(words)
         known = np.sort(unpack(shared, {"keys": "u8"})["keys"])
@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             "one": one[first], "two": two[first], "ids": ids[first],
             "place": place[first].astype(np.int32)})
 
-    def find_later(key, table: pa.Table) -> pa.Table:
+    def find_later(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         told = unpack(table, {"one": "u8", "two": "u8", "ids": "i8", "place": "i4"})
         order = np.lexsort((told["place"], told["ids"], told["two"], told["one"]))
         one, two = told["one"][order], told["two"][order]
@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         later[1:] = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
         return pack("bucket", _number(key), told["chunk"][order][later], {"one": one[later]})
 
-    def cut(key, table: pa.Table, later: pa.Table) -> pa.Table:
+    def cut(key: tuple[pa.Scalar, ...], table: pa.Table, later: pa.Table) -> pa.Table:
         words = Words(table)
         starts = words.windows(window)
         hashes = words.window_hashes(starts, window, BASES[0])
