@@ -32,19 +32,22 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every linked node.
 
     ``links`` has two columns of ids, in either order and repeated at will; rows
-    with a null are no links.  In each round every node joins its smallest
-    neighbour, which at least halves what is left, so a few rounds suffice; each
-    round's table is kept in the session's checkpoint folder.
+    with a null are no links.  In each round every node joins the one of lowest rank
+    among itself and its neighbours.  Ranks are random and new in each round, so even
+    long chains shrink by a good share each time and few rounds suffice.  Each round's
+    table is kept in the session's checkpoint folder.
     """
     a, b = links.columns
     rest = materialize(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
                        .where("a < b").distinct())
     steps = []
     while not rest.isEmpty():
+        ranked = lambda node: F.struct(F.xxhash64(F.lit(len(steps)), node).alias("rank"),
+                                       F.col(node).alias("node"))
         both = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parent = materialize(both.groupBy(F.col("a").alias("node"))
-                             .agg(F.min("b").alias("near"))
-                             .select("node", F.least("node", "near").alias("parent")))
+        parent = materialize(both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
+                             .select(F.col("a").alias("node"),
+                                     F.least("near", ranked("a"))["node"].alias("parent")))
         steps.append(parent)
         moved = rest.join(parent.toDF("a", "to_a"), "a").join(parent.toDF("b", "to_b"), "b")
         rest = materialize(moved.select(F.least("to_a", "to_b").alias("a"),
@@ -52,8 +55,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
                            .where("a < b").distinct())
     if not steps:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    found = steps[0].toDF("node", "component")
+    found = steps[0].toDF("node", "end")
     for parent in steps[1:]:
-        found = found.join(parent.toDF("component", "next"), "component", "left") \
-            .select("node", F.coalesce("next", "component").alias("component"))
-    return found
+        found = found.join(parent.toDF("end", "next"), "end", "left") \
+            .select("node", F.coalesce("next", "end").alias("end"))
+    found = materialize(found)
+    smallest = found.groupBy("end").agg(F.min("node").alias("component"))
+    return found.join(smallest, "end").select("node", "component")
