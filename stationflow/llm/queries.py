@@ -69,7 +69,8 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of what is left."""
-    cut = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substring_dedup.remove_repeats(docs)
     words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

@@ -139,3 +139,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     groups = first.join(reached, first["first"] == reached["node"], "left") \
         .select("fingerprint", component)
     return rows.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The document of smallest id in every group of near duplicates, with all its columns.
+
+    Rows that repeat an id are one document, of which one row stays.  Documents
+    without an id can't be told apart, so all of them stay.
+    """
+    ids = near_duplicate_groups(docs, shingle, radius) \
+        .where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi")
+    return named.unionByName(docs.where("doc_id is null"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.llm.exchange import among, pack, packed_schema, unpack
 
@@ -72,10 +73,10 @@ def _number(key: tuple) -> int:
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id``, ``text`` without repeated passages, ``n_words`` and ``n_removed``.
+    """The documents without repeated passages, with ``n_words`` and ``n_removed``.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Words are what white space separates.  A
-    word goes if it lies in a run of ``window`` words that also starts earlier: in a
+    ``docs`` needs ``doc_id`` and ``text``; other columns stay, but for ones named like
+    the new ones.  Words are what white space separates.  A word goes if it lies in a run of ``window`` words that also starts earlier: in a
     document of smaller id, or further up in its own.  Runs are judged on the texts
     as given, so what one document loses doesn't save another's copy.  What is left
     keeps its spacing, with a line break where a passage is gone.
@@ -88,7 +89,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     buckets = max(1, chunks // CHUNKS_PER_BUCKET)
     period, anchor = anchor_plan(window)
     cover = np.isin(np.arange(period), COVERS[period])
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    kept = {f"kept_{i}": c for i, c in enumerate(others)}
     chunked = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                          *[F.col(f"`{c}`").alias(k) for k, c in kept.items()],
                           F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
 
     def anchors_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 text = _without(text, gone[begin[i]:begin[i] + words.sizes[i]])
             texts.append(text.decode("utf-8"))
         return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()),
-                         "n_words": words.sizes, "n_removed": removed.astype(np.int64)})
+                         **{k: table[k] for k in kept}, "n_words": words.sizes, "n_removed": removed.astype(np.int64)})
 
     ask = chunked.groupBy("chunk")
     shared = ask.applyInArrow(tell_anchors, packed_schema(["keys", "often"])) \
@@ -165,8 +169,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     later = ask.cogroup(shared.groupBy("chunk")) \
         .applyInArrow(tell_windows, packed_schema(["one", "two", "ids", "place"])) \
         .groupBy("bucket").applyInArrow(find_later, packed_schema(["one"]))
-    return ask.cogroup(later.groupBy("chunk")) \
-        .applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    schema = StructType(chunked.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long")
+    return ask.cogroup(later.groupBy("chunk")).applyInArrow(cut, schema).withColumnsRenamed(kept)
 
 
 def _without(text: bytes, gone: np.ndarray) -> bytes:

@@ -27,6 +27,8 @@ MAX_WORDS = 1_000
 MIN_DOCS, MIN_PER_THOUSAND = 5, 1
 #: Least chi-square of a telling word: chance alone gives it to one word in a million.
 MIN_SURPRISE = 24
+#: Expected grade from which a document counts as toxic.
+REJECT_AT = 0.5
 
 _TO_LETTERS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation + string.digits).encode(),
@@ -177,7 +179,8 @@ def severity(text: Column, model: SeverityModel) -> Column:
     return expected(text)
 
 
-def grade_documents(docs: DataFrame, model: SeverityModel, reject_at: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: SeverityModel,
+                    reject_at: float = REJECT_AT) -> DataFrame:
     """Every document with ``severity`` and ``toxic`` (severity of ``reject_at`` or more).
 
     ``docs`` needs ``text``; all columns stay, but for ones named like the new ones.
