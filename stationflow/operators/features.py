@@ -171,13 +171,3 @@ def bootstrap_sample(train_rows: DataFrame, n: int, seed: int = SPLIT_SEED) -> D
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).cast("bigint")
         .alias("row_index"))
     return draws.join(indexed, "row_index").drop("row_index")
-
-
-def log_label(c: Column) -> Column:
-    return F.log1p(c)
-
-
-def undo_log(c: Column) -> Column:
-    return F.expm1(c)
-
-

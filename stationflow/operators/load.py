@@ -262,10 +262,3 @@ def document_readings(raw: DataFrame) -> DataFrame:
              .agg(F.min_by(raw_measures, _line_order()).alias("first"),
                   F.min(_line_order()).alias("first_line")))
     return first.select("station", "observed_at", "first_line", *double_measures("first."))
-
-
-def numeric_as_double(readings: DataFrame) -> DataFrame:
-    """Readings with the eleven numeric measures cast to double."""
-    return readings.select(*[
-        F.col(c).cast("double").alias(c) if c in NUMERIC_MEASURES else F.col(c)
-        for c in readings.columns])

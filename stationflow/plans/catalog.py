@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from stationflow.operators import (audit, docstore, documents, exceedance, load, profile,
                                    timeseries)
-from stationflow.plans.loads import load_documents_job, load_relational_job
+from stationflow.plans.loads import (between_dates, load_documents_job, load_relational_job,
+                                     write_readings)
+from stationflow.schemas import HOURLY_VIEW_COLUMNS, MEASURES
 from stationflow.sources import tables
-from stationflow.storage import job_dir, materialize
+from stationflow.storage import content_mark, job_dir
 
 # Default range of the range endpoints' checks.
 DEFAULT_RANGE = ("2018-01-01", "2018-01-03 00:00")
@@ -34,22 +36,33 @@ def _docs(spark, data_dir):
     return tables.reading_docs(spark, data_dir)
 
 
-_LOADED: dict[tuple[str, str], DataFrame] = {}
+_LOADED: dict[tuple, str] = {}
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names a session and a data folder as it is now; what is kept for it is valid as long."""
+    return (spark.sparkContext.applicationId, data_dir,
+            *(content_mark(spark, tables.table_path(data_dir, t))
+              for t in ("raw_hourly", "monitor_sites")))
+
+
+def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    key = input_state(spark, data_dir)
+    if key not in _LOADED:
+        path = job_dir(spark, "readings")
+        write_readings(load.hourly_readings(_raw(spark, data_dir), _sites(spark, data_dir)), path)
+        _LOADED[key] = path
+    return spark.read.parquet(_LOADED[key])
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded hourly readings of a data folder, as every query reads them.
 
-    They are derived from the raw lines and the registry once per session and
-    folder and kept as a reliable checkpoint in the shared folder, the way a
-    team loads once and then queries the loaded table; later jobs read the
-    checkpoint instead of re-aggregating the raw lines.
+    They are derived from the raw lines and the registry once per session and state of
+    the input files, and written as Parquet in the shared folder: a team loads once and
+    then queries the loaded table, reading only the columns that a query uses.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _LOADED:
-        _LOADED[key] = materialize(
-            load.hourly_readings(_raw(spark, data_dir), _sites(spark, data_dir)))
-    return _LOADED[key]
+    return _stored_readings(spark, data_dir).select(*HOURLY_VIEW_COLUMNS)
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +81,13 @@ def collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.documents_from_raw(_raw(spark, data_dir))
 
 
+def _written(table: DataFrame, job: str) -> DataFrame:
+    """The table as read back from a fresh folder that it was written to."""
+    path = job_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 # ---- loads -------------------------------------------------------------------------
 
 def load_relational(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +112,8 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_raw_rows(spark, data_dir):
-    """Quarantine: raw lines whose time parts are not a real hour, one row per line."""
-    return load.rejected_lines(_raw(spark, data_dir))
+    """Write the quarantine: raw lines whose time parts are not a real hour, one row per line."""
+    return _written(load.rejected_lines(_raw(spark, data_dir)), "quarantine")
 
 
 def raw_field_issues(spark, data_dir):
@@ -112,8 +132,8 @@ def document_load_counts(spark, data_dir):
 
 
 def station_dimension(spark, data_dir):
-    """The registry brought up to date with every station name in valid lines."""
-    return registry(spark, data_dir)
+    """Write the registry brought up to date with every station name in valid lines."""
+    return _written(registry(spark, data_dir), "stations")
 
 
 def duplicate_keys(spark, data_dir):
@@ -221,7 +241,8 @@ def latest_reading(spark, data_dir):
 def time_range(spark, data_dir, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1],
                station=None, limit=None):
     """Readings between two times, oldest first, optionally for one station."""
-    return profile.time_range(readings(spark, data_dir), start, end, station, limit)
+    near = between_dates(_stored_readings(spark, data_dir), start, end)
+    return profile.time_range(near.select(*HOURLY_VIEW_COLUMNS), start, end, station, limit)
 
 
 def station_coverage(spark, data_dir):
@@ -288,7 +309,6 @@ def doc_consistency_issues(spark, data_dir):
 
 def union_layouts(spark, data_dir):
     """Relational and document readings in one flat table, tagged by layout."""
-    from stationflow.schemas import MEASURES
     rel = (timeseries.as_doubles(readings(spark, data_dir))
            .select(F.lit("relational").alias("layout"), "station", "observed_at", *MEASURES))
     doc = (documents.flatten_documents(_docs(spark, data_dir))

@@ -83,7 +83,7 @@ def _vocab_and_names(rows: DataFrame) -> tuple[list[str], list[str]]:
 
 def fitted_forest(spark: SparkSession, data_dir: str, settings: forest.ForestSettings):
     """Train (once per session and data folder) and save a forest; returns (model, scored rows)."""
-    key = (spark.sparkContext.applicationId, data_dir, settings)
+    key = (*catalog.input_state(spark, data_dir), settings)
     if key in _MODELS:
         return _MODELS[key]
     rows = labelled_rows(spark, data_dir)
@@ -156,19 +156,26 @@ def tune_forest(spark, data_dir, n: int = BOOTSTRAP_ROWS, tries: int = 5, seed:
 
     def fold_mse(task):
         i, fold = task
-        model = forest.fit_forest(weighted(by_fold.where(F.col("fold") != fold)),
-                                  settings_of(chosen[i]), weight_col="weight")
+        model = forest.fit_forest(training[fold], settings_of(chosen[i]), weight_col="weight")
         held = forest.predict(model, by_fold.where(F.col("fold") == fold), log_label=False)
         err = F.col("label") - F.col("prediction")
         r = held.agg((F.sum(err * err * F.col("weight")) / F.sum("weight")).alias("mse")).first()
         return i, fold, float(r["mse"])
 
+    # Every fold's rows are spread over the cores and kept for the five fits that use them.
+    parts = spark.sparkContext.defaultParallelism
+    training = [weighted(by_fold.where(F.col("fold") != f)).repartition(parts).persist()
+                for f in range(3)]
     tasks = [(i, f) for i in range(len(chosen)) for f in range(3)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(fold_mse, tasks))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(fold_mse, tasks))
+    finally:
+        for rows in training:
+            rows.unpersist()
     cv = [sum(m for i, _, m in results if i == k) / 3 for k in range(len(chosen))]
     best = min(range(len(chosen)), key=lambda k: cv[k])
-    refit = forest.fit_forest(weighted(by_fold), settings_of(chosen[best]), weight_col="weight")
+    refit = forest.fit_forest(weighted(by_fold).repartition(parts), settings_of(chosen[best]), weight_col="weight")
     refit.write().save(job_dir(spark, "tune_forest"))
     out = [(s["trees"], s["depth"], s["features_rule"], s["min_leaf"], s["min_split"],
             cv[i], i == best) for i, s in enumerate(chosen)]
@@ -180,7 +187,7 @@ def tune_forest(spark, data_dir, n: int = BOOTSTRAP_ROWS, tries: int = 5, seed:
 # ---- networks ---------------------------------------------------------------------------
 
 def _networks(spark, data_dir):
-    key = (spark.sparkContext.applicationId, data_dir, "networks")
+    key = (*catalog.input_state(spark, data_dir), "networks")
     if key in _MODELS:
         return _MODELS[key]
     rows = labelled_rows(spark, data_dir)

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.schemas import CSV_HEADER, RAW_TEXT_COLUMNS
+from stationflow.schemas import RAW_TEXT_COLUMNS
 
-# Parse options: keep empty fields as empty strings, never as null.
-CSV_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+# Parse options: keep empty fields as empty strings, never as null; a quote mark within
+# quotes is doubled, and a backslash is a character like any other.
+CSV_OPTIONS = {"quote": '"', "escape": '"',
+               "nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 SCHEMA_DDL = ", ".join(f"`{c}` STRING" for c in RAW_TEXT_COLUMNS)
 
@@ -41,8 +43,3 @@ def scan_landing_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     return parsed.select("source_file", "line_no",
                          *[F.coalesce(F.col(f"r.{c}"), F.lit("")).alias(c)
                            for c in RAW_TEXT_COLUMNS])
-
-
-def header_line() -> str:
-    """The header line the station loggers write."""
-    return ",".join(CSV_HEADER)

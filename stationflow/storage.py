@@ -64,6 +64,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_mark(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of a file or folder; differs once files come or go."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return (summary.getLength(), summary.getFileCount(),
+            fs.getFileStatus(p).getModificationTime())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder, sorted; empty when it is missing."""
     fs, p = _fs(spark, path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stationflow.operators import features, forest, load, network
 from stationflow.sources.csv_landing import scan_landing_csv
 from stationflow.sources.export import readings_json
+from stationflow.streaming.api_writes import CALL_SCHEMA, stream_api_writes_job
 from stationflow.streaming.readings import (RAW_SCHEMA, stream_hazard_alerts_job,
                                             stream_load_readings_job, stream_monthly_means_job)
 from tests.helpers import assert_rows_match
@@ -153,11 +154,14 @@ def test_csv_scan_keeps_text_and_lines(spark):
     os.makedirs(os.path.join(folder, "2018"))
     header = "No,year,month,day,hour,PM2.5,PM10,SO2,NO2,CO,O3,TEMP,PRES,DEWP,RAIN,wd,WSPM,station"
     body = ['1,2018,1,1,0,NA,,3,4,5,6,7,8,9,0,NE,1.5,Testa North',
-            '2,2018,1,1,1,"12,5", 7.125,3,4,5,6,7,8,9,0,N,1.5,"Ébreholm, North"']
+            '2,2018,1,1,1,"12,5", 7.125,3,4,5,6,7,8,9,0,N,1.5,"Ébreholm, North"',
+            '3,2018,1,1,2,"ERR ""low, flow""",a\\b,"c\\",4,5,6,7,8,9,0,N,1.5,Testa North']
     with open(os.path.join(folder, "2018", "a.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join([header] + body) + "\n")
     rows = {r["line_no"]: r for r in scan_landing_csv(spark, folder).collect()}
-    assert set(rows) == {2, 3}
+    assert set(rows) == {2, 3, 4}
+    assert [rows[4][c] for c in ("pm2_5", "pm10", "so2", "no2")] == \
+        ['ERR "low, flow"', "a\\b", "c\\", "4"]
     assert rows[2]["pm2_5"] == "NA" and rows[2]["pm10"] == "" and rows[2]["source_file"] == "a.csv"
     assert rows[3]["pm2_5"] == "12,5" and rows[3]["pm10"] == " 7.125"
     assert rows[3]["station"] == "Ébreholm, North"
@@ -204,5 +208,49 @@ def test_streams_equal_batch_results(spark):
     assert float(alerts[1]["pm25"]) == 301.0
 
 
+def _forget_last_commit(state):
+    """Make a stream run its last batch again, as after a stop between write and commit."""
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_restarted_streams_keep_old_files_and_alerts(spark):
+    new, old = dt.datetime(2018, 9, 1), dt.datetime(2018, 2, 1)
+    first = spark.createDataFrame([raw_row("a.csv", 2, "2018", "1", "1", "0", pm25="400",
+                                           received_at=new)], RAW_SCHEMA)
+    late = spark.createDataFrame([raw_row("b.csv", 2, "2018", "1", "1", "1", pm25="350",
+                                          received_at=old)], RAW_SCHEMA)
+    landing, state, alerts = (tempfile.mkdtemp(prefix=f"{n}-", dir="/tmp")
+                              for n in ("landing", "state", "alerts"))
+    _landing(spark, first, landing)
+    sites = sites_df(spark)
+    assert stream_load_readings_job(spark, landing, sites, state).count() == 1
+    assert stream_hazard_alerts_job(spark, landing, alerts).count() == 1
+    _forget_last_commit(alerts)
+    assert stream_hazard_alerts_job(spark, landing, alerts).count() == 1
+    _landing(spark, late, landing)  # its time lies months before the file already read
+    assert_rows_match(stream_load_readings_job(spark, landing, sites, state).collect(),
+                      load.hourly_readings(first.unionByName(late), sites).collect())
+    assert stream_hazard_alerts_job(spark, landing, alerts).count() == 2
+
+
+def test_every_streamed_call_gets_an_outcome(spark):
+    at, path = dt.datetime(2020, 1, 1), "/api/v1/sql/air-quality"
+    calls = [(1, at, "DELETE", path + "/Testa North_2018-01-01T00:00:00", None),
+             (2, at, "POST", path, "{"), (3, at, "DELETE", path + "/nothing", None)]
+    landing, state = (tempfile.mkdtemp(prefix=f"{n}-", dir="/tmp") for n in ("calls", "state"))
+    spark.createDataFrame(calls, CALL_SCHEMA).write.mode("append").parquet(landing)
+    sites = sites_df(spark)
+    readings = load.hourly_readings(
+        raw_df(spark, [raw_row("a.csv", 2, "2018", "1", "1", "0")]), sites)
+    store, _ = stream_api_writes_job(spark, landing, readings, sites, state)
+    assert store.count() == 0
+    logged = spark.read.parquet(os.path.join(state, "outcomes")).collect()
+    assert {r.call_id: r.outcome for r in logged} == {1: "deleted", 2: "invalid", 3: "not_found"}
+
+
 def test_fields_cover_raw_schema():
     assert [f.name for f in RAW_SCHEMA.fields][3:] == FIELDS
