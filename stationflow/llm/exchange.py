@@ -50,7 +50,14 @@ def unpack(table: pa.Table, types: Mapping[str, str]) -> dict[str, np.ndarray]:
 
 
 def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values occur in the sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(values), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    """Which hashes occur in the sorted array ``known``."""
+    found = np.zeros(len(values), dtype=bool)
+    if len(known):
+        # Most hashes miss this table of low bits and need no search.
+        low = np.uint64((1 << 20) - 1)
+        seen = np.zeros(1 << 20, dtype=bool)
+        seen[known & low] = True
+        maybe = np.flatnonzero(seen[values & low])
+        at = np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)
+        found[maybe] = known[at] == values[maybe]
+    return found

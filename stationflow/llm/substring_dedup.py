@@ -9,12 +9,8 @@ alone are then compared in full, each with its first occurrence anywhere.
 
 from __future__ import annotations
 
-import re
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +23,10 @@ DOCS_PER_CHUNK, CHUNKS_PER_BUCKET = 1000, 4
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 #: Stands for a missing id: such documents come last.
 NO_ID = np.iinfo(np.int64).max
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Bytes, or words, that are hashed at once.
+BLOCK = 1 << 20
+BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+BYTE_CODES = np.random.default_rng(5).integers(1 << 64, size=256, dtype=np.uint64)
 
 
 def anchor_plan(window: int) -> tuple[int, int]:
@@ -36,21 +35,51 @@ def anchor_plan(window: int) -> tuple[int, int]:
     return period, window - period + 1
 
 
+def span_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """A hash of the items (bytes or hashes) from each start to its end; starts ascend.
+
+    Items times falling powers of the base are summed once.  A span's own sum is the
+    difference of two such sums, times the rising power of its start.
+    """
+    found = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK)))
+        low, n = starts[at], int(ends[to - 1] - starts[at])
+        part = items[low:low + n]
+        falling = np.multiply.accumulate(np.full(n, pow(base, -1, 1 << 64), dtype=np.uint64))
+        rising = np.multiply.accumulate(np.full(n, base, dtype=np.uint64))
+        sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum((BYTE_CODES[part] if part.dtype == np.uint8 else part) * falling, out=sums[1:])
+        start, end = starts[at:to] - low, ends[at:to] - low
+        found[at:to] = (sums[end] - sums[start]) * rising[start]
+        at = to
+    return (found ^ (found >> np.uint64(32))) * np.uint64(BASES[0])
+
+
 class Words:
-    """All words of a chunk of documents in a row, as hashes."""
+    """All words of a chunk of documents in a row: where they lie in the texts, and hashes."""
 
     def __init__(self, docs: pa.Table):
-        texts = [(t or "").encode("utf-8") for t in docs["text"].to_pylist()]
-        split = [t.split() for t in texts]
-        self.texts = texts
+        texts = pa.concat_arrays(docs["text"].cast(pa.large_binary()).fill_null(b"").chunks)
+        _, offsets, data = texts.buffers()
+        self.edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        self.data = np.frombuffer(data or b"", np.uint8)
+        low, high = self.edges[0], self.edges[-1]
+        inside = ~BLANKS[self.data[low:high]]
+        # A word also starts, or ends, where its document does.
+        cut = self.edges[(self.edges > low) & (self.edges < high)] - low
+        begins, closes = inside.copy(), inside.copy()
+        begins[1:] &= ~inside[:-1]
+        closes[:-1] &= ~inside[1:]
+        begins[cut], closes[cut - 1] = inside[cut], inside[cut - 1]
+        self.starts, self.ends = np.flatnonzero(begins) + low, np.flatnonzero(closes) + low + 1
+        self.hashes = span_hashes(self.data, self.starts, self.ends, BASES[1])
         self.ids = docs["doc_id"].fill_null(NO_ID).to_numpy()
-        self.sizes = np.array([len(w) for w in split], dtype=np.int64)
-        known = {w: xxhash.xxh3_64_intdigest(w) for w in set().union(*split)}
-        n = int(self.sizes.sum())
-        self.hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.uint64, n)
-        self.doc = np.repeat(np.arange(len(split)), self.sizes)
-        starts = np.cumsum(self.sizes) - self.sizes
-        self.place = np.arange(n) - starts[self.doc]
+        self.first = np.searchsorted(self.starts, self.edges)
+        self.sizes = np.diff(self.first)
+        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
+        self.place = np.arange(len(self.starts)) - self.first[self.doc]
 
     def windows(self, size: int) -> np.ndarray:
         """Where a window of so many words starts within one document."""
@@ -58,10 +87,20 @@ class Words:
 
     def window_hashes(self, at: np.ndarray, size: int, base: int) -> np.ndarray:
         """Hashes of the windows that start at the given places."""
-        total = self.hashes[at]
-        for k in range(1, size):
-            total = total * np.uint64(base) + self.hashes[at + k]
-        return (total ^ (total >> np.uint64(32))) * np.uint64(BASES[0])
+        return span_hashes(self.hashes, at, at + size, base)
+
+    def without(self, gone: np.ndarray) -> list[bytes]:
+        """The texts without the words marked; a line break stands where a passage was inside."""
+        data, texts = self.data.tobytes(), []
+        for i in range(len(self.sizes)):
+            a, b = self.first[i], self.first[i + 1]
+            if gone[a:b].any():
+                turns = a + np.flatnonzero(np.diff(gone[a:b], prepend=True, append=True))
+                texts.append(b"\n".join(data[s:e] for s, e in zip(
+                    self.starts[turns[::2]].tolist(), self.ends[turns[1::2] - 1].tolist())))
+            else:
+                texts.append(data[self.edges[i]:self.edges[i + 1]])
+        return texts
 
 
 def _buckets(keys: np.ndarray, n: int) -> np.ndarray:
@@ -145,22 +184,20 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         starts = words.windows(window)
         hashes = words.window_hashes(starts, window, BASES[0])
         ids, place = words.ids[words.doc[starts]], words.place[starts]
-        order = np.lexsort((place, ids, hashes))
+        again = among(hashes, np.sort(unpack(later, {"one": "u8"})["one"]))
+        ranked = np.sort(hashes)
+        twice = np.flatnonzero(among(hashes, ranked[1:][ranked[1:] == ranked[:-1]]))
+        order = twice[np.lexsort((place[twice], ids[twice], hashes[twice]))]
         run = np.diff(hashes[order], prepend=hashes[order][:1] + np.uint64(1)) != 0
         first = order[np.flatnonzero(run)[np.cumsum(run) - 1]] if len(order) else order
-        again = among(hashes, np.sort(unpack(later, {"one": "u8"})["one"]))
         again[order] |= (ids[order] != ids[first]) | (place[order] != place[first])
         edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
         np.add.at(edges, starts[again], 1)
         np.add.at(edges, starts[again] + window, -1)
         gone = np.cumsum(edges)[:-1] > 0
         removed = np.bincount(words.doc[gone], minlength=len(words.sizes))
-        texts, begin = [], np.cumsum(words.sizes) - words.sizes
-        for i, text in enumerate(words.texts):
-            if removed[i]:
-                text = _without(text, gone[begin[i]:begin[i] + words.sizes[i]])
-            texts.append(text.decode("utf-8"))
-        return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()),
+        texts = pa.array(words.without(gone), pa.binary()).cast(pa.string())
+        return pa.table({"doc_id": table["doc_id"], "text": texts,
                          **{k: table[k] for k in kept}, "n_words": words.sizes, "n_removed": removed.astype(np.int64)})
 
     ask = chunked.groupBy("chunk")
@@ -171,11 +208,3 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         .groupBy("bucket").applyInArrow(find_later, packed_schema(["one"]))
     schema = StructType(chunked.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long")
     return ask.cogroup(later.groupBy("chunk")).applyInArrow(cut, schema).withColumnsRenamed(kept)
-
-
-def _without(text: bytes, gone: np.ndarray) -> bytes:
-    """A text without the words marked; a line break stands where a passage was inside."""
-    spans = [m.span() for m in WORD.finditer(text)]
-    turns = np.flatnonzero(np.diff(gone, prepend=True, append=True))
-    return b"\n".join(text[spans[a][0]:spans[b - 1][1]]
-                      for a, b in zip(turns[::2].tolist(), turns[1::2].tolist()))
