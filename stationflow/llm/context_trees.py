@@ -13,17 +13,16 @@ byte sequences travel between tasks.
 
 from __future__ import annotations
 
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.exchange import pack, packed_schema, unpack
+from stationflow.llm.words import Words
 from stationflow.storage import materialize
 
 #: Bytes of context; a sequence of them and the next byte fit one 64-bit number.
@@ -31,7 +30,8 @@ DEPTH = 4
 DOCS_PER_CHUNK, CHUNKS_PER_BUCKET = 2000, 2
 #: Sequences are dealt out by the two bytes before the last one.
 SEQUENCE_BUCKETS = 61
-END = b""
+#: Key of the end mark, among the hashes of words.
+END = np.uint64(1)
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
           "score double")
 
@@ -127,19 +127,24 @@ class Vocabulary:
     """The distinct words of a chunk of documents, each text closed by an end mark."""
 
     def __init__(self, docs: pa.Table):
-        split = [[*(t or "").encode("utf-8").lower().split(), END]
-                 for t in docs["text"].to_pylist()]
-        self.sizes = np.array([len(w) for w in split], dtype=np.int64)
-        place = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        self.word = np.fromiter(map(place.__getitem__, chain.from_iterable(split)),
-                                np.int64, int(self.sizes.sum()))
-        self.keys = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place))
-        self.doc = np.repeat(np.arange(len(split)), self.sizes)
+        words = Words(docs, lower=True)
+        keys, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        # The end mark is one more word, without letters, that every text has once.
+        self.keys = np.append(keys, END)
+        self.word = np.append(word, np.full(docs.num_rows, len(keys)))
+        self.doc = np.append(words.doc, np.arange(docs.num_rows))
+        self.sizes = words.sizes + 1
         # Every word starts after zeros and ends with a blank.
-        data = np.frombuffer(b"".join(bytes(DEPTH) + w + b" " for w in place), dtype=np.uint8)
-        lengths = np.fromiter(map(len, place), np.int64, len(place)) + 1
-        self.owner = np.repeat(np.arange(len(place)), lengths)
+        letters = np.append(words.ends[first] - words.starts[first], 0)
+        self.owner = np.repeat(np.arange(len(self.keys)), letters + 1)
         at = np.arange(len(self.owner)) + DEPTH * (self.owner + 1)
+        data = np.zeros(len(at) + DEPTH * len(self.keys), dtype=np.uint8)
+        behind = np.cumsum(letters + 1) - letters - 1  # letters and blanks before each word
+        inside = np.arange(len(at)) - behind[self.owner]
+        is_letter = inside < letters[self.owner]
+        data[at] = 0x20
+        data[at[is_letter]] = words.data[
+            (np.append(words.starts[first], 0)[self.owner] + inside)[is_letter]]
         self.sequences = np.zeros(len(at), dtype=np.uint64)
         for back in range(DEPTH + 1):
             self.sequences |= data[at - back].astype(np.uint64) << np.uint64(8 * back)
