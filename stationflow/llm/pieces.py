@@ -13,16 +13,25 @@ by that test, which leaves one path to each character.
 from __future__ import annotations
 
 import re
+from array import array
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-MAX_CACHED = 1_000_000
-#: Blanks and what follows them, up to the next blank: no piece reaches beyond.
-UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: Most words, and pairs of pieces, that a worker remembers.
+MAX_WORDS, MAX_PAIRS = 400_000, 500_000
+#: Characters between two attempts to settle what came before.
+STEP = 4096
+#: Longest word that is remembered, and the texts encoded at once.
+LONG, TEXTS_AT_ONCE = 64, 256
+#: Blanks and what follows them, up to the next blank or line break: no piece reaches beyond.
+UNIT = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+#: Stands for what comes before a text, and for a character that no piece holds.
+NONE = -1
 
 
 class PieceCodec:
@@ -32,107 +41,117 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i)
-                                        or model.is_unknown(i) or model.is_unused(i))]
-        self._id = {model.id_to_piece(i): i for i in plain}
-        self._rank = {model.id_to_piece(i): -model.get_score(i) for i in plain}
+        plain = {i: model.id_to_piece(i) for i in ids
+                 if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)
+                         or model.is_unused(i))}
+        self._text = {NONE: "", **plain}
+        self._rank = {p: -model.get_score(i) for i, p in plain.items()}
         self._byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        if any(BLANK in p.lstrip(BLANK) for p in self._id) or len(self._byte) != 256:
-            raise ValueError("the vocabulary has pieces across blanks, or lacks bytes")
-        self._longest = max(map(len, self._id))
-        #: What pieces start with, and whether it is a piece itself.
-        self._starts = {p[:n]: False for p in self._id for n in range(1, len(p))} \
-            | dict.fromkeys(self._id, True)
-        self._bytes = {i: p.replace(BLANK, " ").encode() for p, i in self._id.items()} \
+        if any(BLANK in p.lstrip(BLANK) or "\n" in p[1:] for p in self._rank) \
+                or len(self._byte) != 256:
+            raise ValueError("the vocabulary has pieces across blanks or lines, or lacks bytes")
+        self._size = {NONE: 1, **{i: len(p) for i, p in plain.items()}}
+        self._longest = max(self._size.values())
+        self._pieces = ahocorasick.Automaton()
+        for i, piece in plain.items():
+            self._pieces.add_word(piece, (i, len(piece)))
+        self._pieces.make_automaton()
+        self._bytes = {i: p.replace(BLANK, " ").encode() for i, p in plain.items()} \
             | {i: bytes([b]) for b, i in self._byte.items()}
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._units: dict[str, bytes] = {}
 
     def _merge(self, text: str) -> list[str]:
-        pieces = list(text)
-        while len(pieces) > 1:
-            ranks = [self._rank.get(a + b, np.inf) for a, b in zip(pieces, pieces[1:])]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == np.inf:
-                break
+        rank_of, pieces = self._rank.get, list(text)
+        ranks = [rank_of(a + b, np.inf) for a, b in zip(pieces, pieces[1:])]
+        while ranks and (best := min(ranks)) < np.inf:
+            at = ranks.index(best)
             pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(pieces[at - 1] + pieces[at], np.inf)
+            if at < len(ranks):
+                ranks[at] = rank_of(pieces[at] + pieces[at + 1], np.inf)
         return pieces
 
-    def _stay_apart(self, a: str, b: str) -> bool:
-        if len(self._apart) >= MAX_CACHED:
+    def _stay_apart(self, pair: int, before: int, piece: int) -> bool:
+        if len(self._apart) >= MAX_PAIRS:
             self._apart.clear()
-        known = self._apart[a, b] = self._merge(a + b) == ([a, b] if a else [b])
+        a, b = self._text[before], self._text[piece]
+        known = self._apart[pair] = self._merge(a + b) == ([a, b] if a else [b])
         return known
 
-    def split(self, unit: str) -> list[str]:
-        """The pieces of a text without inner blanks; unknown characters are their own."""
-        done: list[str] = []
-        last = {0: ""}  # the piece before each boundary that is still open
-        starts, known_apart, size, settled = self._starts, self._apart, len(unit), 0
-        for start in range(size):
-            before = last.get(start)
-            if before is None:
-                continue
-            if unit[start] not in starts:
-                last[start + 1] = unit[start]
-            for end in range(start + 1, size + 1):
-                piece = unit[start:end]
-                whole = starts.get(piece)
-                if whole is None:
-                    break
-                if whole and end not in last:
-                    apart = known_apart.get((before, piece))
-                    if apart or apart is None and self._stay_apart(before, piece):
+    def split(self, unit: str) -> list[int]:
+        """The ids of a text without inner blanks; an unknown character gives its bytes' ids."""
+        done: list[int] = []
+        settled = 0
+        last = [NONE]  # the piece before each boundary from the settled one on
+        known_apart = self._apart
+        for at in range(0, len(unit), STEP):
+            if at:
+                to = self._shared_boundary(last)
+                done += self._path(unit[settled:settled + to], last)
+                del last[:to]
+                settled += to
+            to, shift = min(at + STEP, len(unit)), 1 - settled
+            last += [NONE] * (to - at)
+            for end, (piece, size) in self._pieces.iter(unit, max(settled, at - self._longest), to):
+                end += shift
+                if last[end] < 0 and size <= end:
+                    before = last[end - size]
+                    pair = (before << 32) + piece
+                    apart = known_apart.get(pair)
+                    if apart or apart is None and self._stay_apart(pair, before, piece):
                         last[end] = piece
-            if start - settled >= 4 * self._longest:
-                settled = self._settle(last, settled, start, done)
-        return done + self._path(last, size, settled)
-
-    @staticmethod
-    def _path(last: dict[int, str], end: int, settled: int) -> list[str]:
-        path = []
-        while end > settled:
-            path.append(last[end])
-            end -= len(path[-1])
+        return done + self._path(unit[settled:], last)
+
+    def _path(self, text: str, last: list[int]) -> list[int]:
+        path: list[int] = []
+        end = len(text)
+        while end:
+            piece = last[end]
+            if piece == NONE:
+                path += [self._byte[b] for b in reversed(text[end - 1].encode())]
+            else:
+                path.append(piece)
+            end -= self._size[piece]
         return path[::-1]
 
-    def _settle(self, last: dict[int, str], settled: int, start: int, done: list[str]) -> int:
-        """Give out the pieces before the last boundary that all open paths share."""
-        shared: set[int] | None = None
-        for tip in [at for at in last if at > start]:
-            bounds, at = {tip}, tip
-            while at > settled:
-                at -= len(last[at])
-                bounds.add(at)
-            shared = bounds if shared is None else shared & bounds
-        to = max(shared or {settled})
-        done += self._path(last, to, settled)
-        for at in [at for at in last if at < to]:
-            del last[at]
-        return to
-
-    def _encode_unit(self, unit: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(unit):
-            known = self._id.get(piece)
-            ids += [known] if known is not None else [self._byte[b] for b in piece.encode()]
-        return np.array(ids, dtype=np.int32).tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as 32-bit integers; none for a null or empty text."""
-        if not text:
-            return b""
-        out = []
-        for unit in UNIT.findall(BLANK + text.replace(" ", BLANK)):
-            ids = self._units.get(unit)
-            if ids is None:
-                ids = self._encode_unit(unit)
-                if len(self._units) >= MAX_CACHED:
-                    self._units.clear()
-                if len(unit) < 64:
-                    self._units[unit] = ids
-            out.append(ids)
-        return b"".join(out)
+    def _shared_boundary(self, last: list[int]) -> int:
+        """The last boundary on the paths to all those that a further piece can start from."""
+        tips = set(range(len(last) - self._longest, len(last)))
+        while len(tips) > 1:
+            furthest = max(tips)
+            tips.remove(furthest)
+            tips.add(furthest - self._size[last[furthest]])
+        return tips.pop()
+
+    def _learn(self, units: set[str]) -> None:
+        """Encode new words in one go, with a zero character between them."""
+        alone = {u for u in units if "\0" in u}
+        for unit in alone:
+            self._units[unit] = array("i", self.split(unit)).tobytes()
+        rest = list(units - alone)
+        ids = np.array(self.split("\0".join(rest)), dtype=np.int32)
+        ends = np.append(np.flatnonzero(ids == self._byte[0]), len(ids)).tolist()
+        data, at = ids.tobytes(), 0
+        for unit, end in zip(rest, ends):
+            self._units[unit] = data[4 * at:4 * end]
+            at = end + 1
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers; none for a null or empty text."""
+        split = [UNIT.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        new = set().union(*split).difference(self._units)
+        if len(self._units) + len(new) > MAX_WORDS:
+            self._units.clear()
+            new = set().union(*split)
+        self._learn(new)
+        ids = [b"".join(map(self._units.__getitem__, units)) for units in split]
+        for unit in new:
+            if len(unit) > LONG:
+                del self._units[unit]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the blank that encoding puts first."""
@@ -154,11 +173,14 @@ def encode_pieces(text: Column, model_path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec(model_path).encode(t) for t in texts.to_pylist()]
+        ids: list[bytes] = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            ids += codec(model_path).encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
         offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), dtype=np.int32))
 
-    return encode(text)
+    # Spark repeats a deterministic function for every further use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -170,10 +192,10 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        flat, out = arrays.flatten().to_numpy().tolist(), []
+        flat, out = arrays.flatten().to_numpy(), []
         at = 0
         for size in np.nan_to_num(arrays.value_lengths().to_numpy(zero_copy_only=False)).astype(int):
-            out.append(codec(model_path).decode(flat[at:at + size]))
+            out.append(codec(model_path).decode(flat[at:at + size].tolist()))
             at += size
         return pa.array(out, pa.string())
 
