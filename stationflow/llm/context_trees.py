@@ -1,39 +1,39 @@
-"""Scoring texts with a context-tree model of the bytes in their words.
+"""Scoring texts with a context-tree model of their bytes.
 
 Each byte is predicted as eight binary decisions.  For every decision, a tree holds
-counts of its outcomes after each context of up to ``DEPTH`` bytes back, to the start
-of the word.  Context-tree weighting mixes the Krichevsky-Trofimov estimates of all
-depths, each node weighing its own estimate against those of its longer contexts by
-how well either would have coded the training text.
-
-As contexts end at the start of a word, a word's probability is the same everywhere.
-So texts are summed up from their distinct words, and only counts of words and of
-byte sequences travel between tasks.
+counts of its outcomes after each context of up to ``DEPTH`` bytes back, across words
+and to the start of the text.  Context-tree weighting mixes the Krichevsky-Trofimov
+estimates of all depths, each node weighing its own estimate against those of its
+longer contexts by how well either would have coded the training text.
+
+Only distinct byte sequences and their counts travel between tasks.  A sequence is its
+context and the byte after it.  The three bytes next to that byte choose the task that
+holds the trees below them; the few contexts shorter than that are mixed on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.exchange import pack, packed_schema, unpack
 from stationflow.llm.words import Words
 from stationflow.storage import materialize
 
-#: Bytes of context; a sequence of them and the next byte fit one 64-bit number.
-DEPTH = 4
-DOCS_PER_CHUNK, CHUNKS_PER_BUCKET = 2000, 2
-#: Sequences are dealt out by the two bytes before the last one.
-SEQUENCE_BUCKETS = 61
-#: Key of the end mark, among the hashes of words.
-END = np.uint64(1)
+#: Bytes of context, and how many of them, the latest ones, choose a sequence's bucket.
+DEPTH, NEAR = 8, 3
+DOCS_PER_CHUNK, CHUNKS_PER_BUCKET = 4000, 2
+#: With 256 buckets or more, what the bucket leaves open of a sequence fits 64 bits.
+LEAST_BUCKETS, MOST_BUCKETS = 257, 65521
+BUCKETS_PER_PARTITION = 8
+TOLD = "chunk int, bucket int, n int, keys binary, counts binary"
+ANSWERS = "chunk int, bucket int, n int, answers binary"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-          "score double")
+          "score double, bits_per_byte double")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -46,10 +46,23 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
         - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - shifted
 
 
+#: Most counts are small: log_gamma of n + 0.5 and of n + 1 for them.
+SMALL = 4096
+TABLES = {add: log_gamma(np.arange(SMALL) + add) for add in (0.5, 1.0)}
+
+
+def _log_gamma_of(counts: np.ndarray, add: float) -> np.ndarray:
+    found = TABLES[add][np.minimum(counts, SMALL - 1)]
+    large = np.flatnonzero(counts >= SMALL)
+    if len(large):
+        found[large] = log_gamma(counts[large] + add)
+    return found
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability of so many zeros and ones under the Krichevsky-Trofimov estimate."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) \
-        - np.log(np.pi)
+    return _log_gamma_of(zeros, 0.5) + _log_gamma_of(ones, 0.5) \
+        - _log_gamma_of(zeros + ones, 1.0) - np.log(np.pi)
 
 
 class Level(NamedTuple):
@@ -59,105 +72,248 @@ class Level(NamedTuple):
     mixed: np.ndarray
     own: np.ndarray
 
-    @property
-    def chance(self) -> np.ndarray:
-        """The nodes' own estimate that the next outcome is a one."""
-        return (self.ones + 0.5) / (self.zeros + self.ones + 1)
-
 
-def parents(up: np.ndarray, n: int, below: Level) -> Level:
-    """The nodes one byte of context above; ``up`` gives the parent of each node below."""
-    zeros, ones = (np.bincount(up, c, n) for c in (below.zeros, below.ones))
-    own, longer = log_kt(zeros, ones), np.bincount(up, below.mixed, n)
+def weighed(zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Level:
+    """Nodes whose longer contexts give the training text the log-probability ``longer``."""
+    own = log_kt(zeros, ones)
     mixed = np.logaddexp(own, longer) - np.log(2)
     return Level(zeros, ones, mixed, np.exp(own - np.log(2) - mixed))
 
 
+class Chances(NamedTuple):
+    """The chance of a one at nodes, as far as contexts up to their depth tell it.
+
+    It is ``settled`` plus ``rest`` times what the longer contexts say.
+    """
+    settled: np.ndarray
+    rest: np.ndarray
+
+    def below(self, up: np.ndarray, level: Level) -> Chances:
+        """The same one byte of context further; ``up`` gives the parent of each node."""
+        rest = self.rest[up]
+        own = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+        return Chances(self.settled[up] + rest * level.own * own, rest * (1 - level.own))
+
+
 class Subtrees:
-    """The trees below contexts of two bytes, from distinct byte sequences and their counts."""
-
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        last = (sequences & np.uint64(255)).astype(np.int64)
-        context = sequences.astype(np.int64) - last
-        step = np.arange(8)
-        decision = (1 << step) | (last[:, None] >> (8 - step))
-        self.bits = (last[:, None] >> (7 - step)) & 1
-        keys, self.leaf = np.unique((context[:, None] | decision).ravel(), return_inverse=True)
-        ones = np.bincount(self.leaf, (counts[:, None] * self.bits).ravel(), len(keys))
-        zeros = np.bincount(self.leaf, (counts[:, None] * (1 - self.bits)).ravel(), len(keys))
-        level = Level(zeros, ones, log_kt(zeros, ones), np.ones(len(keys)))
-        self.levels, self.ups = [level], []
-        for depth in range(DEPTH - 1, 1, -1):
-            keys, up = np.unique(keys & ((1 << (8 * depth + 8)) - 1), return_inverse=True)
-            self.levels.append(parents(up, len(keys), self.levels[-1]))
+    """The trees below the nearest bytes of context, from one bucket's distinct sequences."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, bucket: int, buckets: int):
+        self.near = (keys >> np.uint64(48)).astype(np.int64) * buckets + bucket
+        self.keys, self.counts, self.ups = [keys], [counts], []
+        for _ in range(DEPTH - NEAR):  # one byte of context less each time
+            last = self.keys[-1] & np.uint64(255)
+            keys, up = np.unique(self.keys[-1] >> np.uint64(16) << np.uint64(8) | last,
+                                 return_inverse=True)
+            self.near = self.near[_firsts(up, len(keys))]
+            self.keys.append(keys)
+            self.counts.append(np.bincount(up, self.counts[-1], len(keys)).astype(np.int64))
             self.ups.append(up)
-        self.keys = keys
 
-    def log10_chances(self, top: np.ndarray) -> np.ndarray:
-        """Log10-probability of each sequence's last byte after the others.
+    def levels(self, step: int) -> tuple[list[Level], list[np.ndarray], np.ndarray, np.ndarray]:
+        """The nodes of one of the eight decisions, longest contexts first.
 
-        ``top`` has, by the byte before and the decision, what the depths below two
-        add to the chance of a one, and the weight they leave to the rest.
+        Also the parent of each node, the node of each sequence, and for each of the
+        last level's nodes its context without the farthest byte, and the decision.
         """
-        node, chance = np.arange(len(self.levels[0].ones)), self.levels[0].chance
-        for level, up in zip(self.levels[1:], self.ups):
-            node = up[node]
-            chance = level.own[node] * level.chance[node] + (1 - level.own[node]) * chance
-        key = self.keys[node] & 0xFFFF
-        chance = top[0].ravel()[key] + top[1].ravel()[key] * chance
-        of_bit = np.where(self.bits.ravel() == 1, chance[self.leaf], 1 - chance[self.leaf])
-        return np.log10(of_bit).reshape(-1, 8).sum(axis=1)
-
-
-def top_levels(zeros: np.ndarray, ones: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    """What the contexts of one byte and of none add, from sums over the subtrees.
+        levels: list[Level] = []
+        parents: list[np.ndarray] = []
+        for depth, (keys, counts) in enumerate(zip(self.keys, self.counts)):
+            before = keys >> np.uint64(8 - step)
+            first = np.flatnonzero(np.diff(before, prepend=~before[:1]))
+            node = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+            bit = (keys >> np.uint64(7 - step) & np.uint64(1)).astype(np.int64)
+            ones = np.add.reduceat(counts * bit, first)
+            zeros = np.add.reduceat(counts, first) - ones
+            if depth:
+                parents.append(node[self.ups[depth - 1][below]])
+                longer = np.bincount(parents[-1], levels[-1].mixed, len(first))
+                levels.append(weighed(zeros, ones, longer))
+            else:
+                leaf = node
+                levels.append(Level(zeros, ones, log_kt(zeros, ones), np.ones(len(first))))
+            below = first
+        decision = 1 << step | (keys[first] & np.uint64(255)).astype(np.int64) >> (8 - step)
+        return levels, parents, leaf, self.near[first] >> 8 << 8 | decision
+
+    def sums(self) -> pa.Table:
+        """What the contexts one byte shorter than the trees' roots need to know of them."""
+        out = []
+        for step in range(8):
+            levels, _, _, above = self.levels(step)
+            nodes, at = np.unique(above, return_inverse=True)
+            out.append([nodes, *(np.bincount(at, x, len(nodes)) for x in levels[-1][:3])])
+        return pa.table(dict(zip(("node", "zeros", "ones", "mixed"), map(np.concatenate, zip(*out)))))
+
+    def log10_chances(self, nodes: np.ndarray, top: Chances) -> np.ndarray:
+        """Log10-probability of each sequence's last byte after the others.
 
-    All arrays have 256 x 256 elements, by the byte before and the decision.
+        ``top`` has the chances at the contexts above the trees, in the order of ``nodes``.
+        """
+        total = np.zeros(len(self.keys[0]))
+        for step in range(8):
+            levels, parents, leaf, above = self.levels(step)
+            chances = top.below(np.searchsorted(nodes, above), levels[-1])
+            for up, level in zip(parents[::-1], levels[-2::-1]):
+                chances = chances.below(up, level)
+            one = self.keys[0] >> np.uint64(7 - step) & np.uint64(1) == 1
+            total += np.log10(np.where(one, chances.settled[leaf], 1 - chances.settled[leaf]))
+        return total
+
+
+def top_chances(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+                mixed: np.ndarray) -> Chances:
+    """The chances at the contexts above the subtrees, from sums over these.
+
+    ``nodes`` ascend and hold the context, its latest byte first, and the decision.
     """
-    each = np.arange(1 << 16)
-    one = parents(each, 1 << 16, Level(zeros.ravel(), ones.ravel(), mixed.ravel(), each))
-    up = each & 255
-    none = parents(up, 256, one)
-    rest = 1 - none.own[up]
-    return np.stack([none.own[up] * none.chance[up] + rest * one.own * one.chance,
-                     rest * (1 - one.own)]).reshape(2, 256, 256)
-
-
-class Vocabulary:
-    """The distinct words of a chunk of documents, each text closed by an end mark."""
-
-    def __init__(self, docs: pa.Table):
-        words = Words(docs, lower=True)
-        keys, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-        # The end mark is one more word, without letters, that every text has once.
-        self.keys = np.append(keys, END)
-        self.word = np.append(word, np.full(docs.num_rows, len(keys)))
-        self.doc = np.append(words.doc, np.arange(docs.num_rows))
-        self.sizes = words.sizes + 1
-        # Every word starts after zeros and ends with a blank.
-        letters = np.append(words.ends[first] - words.starts[first], 0)
-        self.owner = np.repeat(np.arange(len(self.keys)), letters + 1)
-        at = np.arange(len(self.owner)) + DEPTH * (self.owner + 1)
-        data = np.zeros(len(at) + DEPTH * len(self.keys), dtype=np.uint8)
-        behind = np.cumsum(letters + 1) - letters - 1  # letters and blanks before each word
-        inside = np.arange(len(at)) - behind[self.owner]
-        is_letter = inside < letters[self.owner]
-        data[at] = 0x20
-        data[at[is_letter]] = words.data[
-            (np.append(words.starts[first], 0)[self.owner] + inside)[is_letter]]
-        self.sequences = np.zeros(len(at), dtype=np.uint64)
-        for back in range(DEPTH + 1):
-            self.sequences |= data[at - back].astype(np.uint64) << np.uint64(8 * back)
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, counts, len(found))
-
-
-def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    return values[order][np.searchsorted(keys[order], wanted)]
+    levels, ups = [weighed(zeros, ones, mixed)], []
+    for _ in range(NEAR - 1):
+        nodes, up = np.unique(nodes >> 16 << 8 | nodes & 255, return_inverse=True)
+        zeros, ones = (np.bincount(up, x, len(nodes)).astype(np.int64) for x in (zeros, ones))
+        levels.append(weighed(zeros, ones, np.bincount(up, levels[-1].mixed, len(nodes))))
+        ups.append(up)
+    chances = Chances(np.zeros(1), np.ones(1)).below(np.zeros(len(nodes), dtype=np.int64), levels[-1])
+    for up, level in zip(ups[::-1], levels[-2::-1]):
+        chances = chances.below(up, level)
+    return chances
+
+
+def _firsts(group: np.ndarray, n: int) -> np.ndarray:
+    """An item of each of ``n`` groups."""
+    first = np.empty(n, dtype=np.int64)
+    first[group] = np.arange(len(group))
+    return first
+
+
+class Asked(NamedTuple):
+    """The distinct keys that a chunk has in one bucket, and where they come from."""
+    bucket: int
+    keys: np.ndarray
+    #: All items in the order of their keys, and where each key's items start.
+    items: np.ndarray
+    starts: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """The keys' values, for each of ``items``."""
+        return np.repeat(values, np.diff(self.starts, append=len(self.items)))
+
+
+def _by_bucket(bucket: np.ndarray, buckets: int,
+               keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[Asked]:
+    """The distinct keys of the items in each bucket; larger bucket numbers are left out."""
+    order = np.argsort(bucket, kind="stable").astype(np.int32)
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets)[:buckets])
+    for b, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
+        if end > start:
+            items = order[start:end]
+            keys = keys_of(items)
+            rank = np.argsort(keys)
+            keys = keys[rank]
+            starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            yield Asked(b, keys[starts], items[rank], starts)
+
+
+def sequences(docs: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, Iterator[Asked]]:
+    """Bytes per text, the text of each place in the chunk, and the sequences by bucket.
+
+    A text is its words, A-Z lower-cased, each with a blank behind it, and one more
+    blank as its end mark.  Zeros stand before it.
+    """
+    texts = [b" ".join([*(t or b"").lower().split(), b"", b""])
+             for t in docs["text"].cast(pa.large_binary()).to_pylist()]
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    data = np.frombuffer(b"".join(x for t in texts for x in (bytes(DEPTH), t)), np.uint8)
+    # Read as one number, the bytes before a place have the latest as the highest.
+    context = np.ndarray(len(data) - DEPTH, "<u8", data, strides=(1,))
+    doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + DEPTH)[DEPTH:]
+    near = data[DEPTH - 1:-1].astype(np.uint32)
+    for back in range(2, NEAR + 1):
+        near = near << np.uint32(8) | data[DEPTH - back:-back]
+    bucket = (near % np.uint32(buckets)).astype(np.uint16)
+    # The zeros before all texts but the first are only context.
+    gaps = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
+    bucket[(gaps[:, None] + np.arange(DEPTH)).ravel()] = buckets
+
+    def keys_of(at: np.ndarray) -> np.ndarray:
+        before = context[at]
+        near = (before >> np.uint64(40)) // np.uint64(buckets)
+        return near << np.uint64(48) | before << np.uint64(24) >> np.uint64(16) | data[at + DEPTH]
+
+    return sizes, doc, _by_bucket(bucket, buckets, keys_of)
+
+
+def distinct_words(words: Words, buckets: int) -> Iterator[Asked]:
+    """The hashes of a chunk's words, by bucket."""
+    bucket = (words.hashes >> np.uint64(33)) % np.uint64(buckets)
+    return _by_bucket(bucket.astype(np.uint16), buckets, words.hashes.__getitem__)
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: bytes, n: int, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = pa.decompress(data, n * size, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).ravel()
+
+
+class Gathered:
+    """What all chunks told one bucket, summed by key."""
+
+    def __init__(self, table: pa.Table):
+        self.chunks, self.sizes = table["chunk"], table["n"].to_pylist()
+        keys, counts = (np.concatenate([_unsqueeze(d, n, kind) for d, n in zip(
+            table[c].to_pylist(), self.sizes)]) for c, kind in (("keys", "u8"), ("counts", "u4")))
+        self.keys, self.at = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(self.at, counts, len(self.keys)).astype(np.int64)
+
+    def answer(self, bucket: int, values: np.ndarray) -> pa.Table:
+        """Each chunk's answers, in the order of the keys that it told."""
+        ends = np.cumsum(self.sizes)
+        return pa.table({
+            "chunk": self.chunks, "bucket": pa.array([bucket] * len(ends), pa.int32()),
+            "n": pa.array(self.sizes, pa.int32()),
+            "answers": pa.array([_squeeze(values[self.at[e - n:e]])
+                                 for n, e in zip(self.sizes, ends)], pa.binary())})
+
+
+def _pack_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each chunk in a batch as one compressed value: they travel twice."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        chunk = batch.column("chunk").to_numpy()
+        order = np.argsort(chunk, kind="stable")
+        packed = []
+        for rows in np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write_batch(batch.take(pa.array(rows)))
+            packed.append((chunk[rows[0]], sink.getvalue().to_pybytes()))
+        numbers, data = zip(*packed)
+        yield pa.record_batch([pa.array(numbers, pa.int32()), pa.array(data, pa.binary())],
+                              ["chunk", "docs"])
+
+
+def _unpack_docs(table: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(d).read_all() for d in table["docs"].to_pylist())
+
+
+def _each_bucket(
+        work: Callable[[int, Gathered], pa.Table]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Do the work for every bucket of a partition that holds whole buckets."""
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = [b for b in batches if b.num_rows]
+        if full:
+            table = pa.Table.from_batches(full)
+            bucket = table["bucket"].to_numpy()
+            for b in np.unique(bucket).tolist():
+                yield from work(b, Gathered(table.filter(pa.array(bucket == b)))).to_batches()
+    return over
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -172,87 +328,87 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     token).  A null text is an empty one: a lone end mark.  Repeated rows each count.
     """
     chunks = max(1, -(-docs.count() // DOCS_PER_CHUNK))
-    buckets = max(1, chunks // CHUNKS_PER_BUCKET)
+    word_buckets = min(MOST_BUCKETS, max(1, chunks // CHUNKS_PER_BUCKET))
+    buckets = min(MOST_BUCKETS, max(LEAST_BUCKETS, chunks // CHUNKS_PER_BUCKET))
     chunked = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(chunks)).cast("int").alias("chunk"))
 
-    def tell(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        words = Vocabulary(table)
-        learnt = ~table["held_out"].to_numpy(zero_copy_only=False)[words.doc]
-        counts = np.bincount(words.word[learnt], minlength=len(words.keys))
-        sequences, often = _summed(words.sequences, counts[words.owner])
-        chunk = key[0].as_py()
-        return pa.concat_tables([
-            pack("chunk", chunk, (words.keys >> np.uint64(33)).astype(np.int64) % buckets,
-                 {"keys": words.keys, "values": counts.astype(np.float64)}),
-            pack("chunk", chunk, buckets + (sequences >> np.uint64(8) & np.uint64(0xFFFF))
-                 .astype(np.int64) % SEQUENCE_BUCKETS, {"keys": sequences, "values": often})])
-
-    told = materialize(chunked.groupBy("chunk").applyInArrow(tell, packed_schema(["keys", "values"])))
-    types = {"keys": "u8", "values": "f8"}
-    by_word = told.where(F.col("bucket") < buckets).groupBy("bucket")
-    by_sequence = told.where(F.col("bucket") >= buckets).groupBy("bucket")
-
-    def total(table: pa.Table) -> pa.Table:
-        items = unpack(table, types)
-        _, counts = _summed(items["keys"], items["values"])
-        return pa.table({"n": [int(counts.sum())], "v": [int((counts > 0).sum())]})
-
-    n, v = by_word.applyInArrow(total, "n long, v long").agg(F.sum("n"), F.sum("v")).first()
-    n, v = n or 0, v or 0
-
-    def subtree_sums(table: pa.Table) -> pa.Table:
-        items = unpack(table, types)
-        trees = Subtrees(*_summed(items["keys"], items["values"]))
-        top, at = np.unique(trees.keys & 0xFFFF, return_inverse=True)
-        level = trees.levels[-1]
-        return pa.table({"node": top, **{c: np.bincount(at, getattr(level, c), len(top))
-                                         for c in ("zeros", "ones", "mixed")}})
-
-    # At most 256 x 256 nodes: a byte of context and a decision.
-    sums = by_sequence.applyInArrow(subtree_sums, "node long, zeros double, ones double, mixed double") \
-        .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("mixed")).collect()
-    grid = np.zeros((3, 1 << 16))
-    for node, *values in sums:
-        grid[:, node] = values
-    top = top_levels(*grid)
-
-    def answer_words(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        items = unpack(table, types)
-        _, at = np.unique(items["keys"], return_inverse=True)
-        return pack("bucket", key[0].as_py(), items["chunk"],
-                    {"keys": items["keys"], "values": np.bincount(at, items["values"])[at]})
-
-    def answer_sequences(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        items = unpack(table, types)
-        found, at = np.unique(items["keys"], return_inverse=True)
-        trees = Subtrees(found, np.bincount(at, items["values"]))
-        return pack("bucket", key[0].as_py(), items["chunk"],
-                    {"keys": items["keys"], "values": trees.log10_chances(top)[at]})
-
-    schema = packed_schema(["keys", "values"])
-    answers = by_word.applyInArrow(answer_words, schema) \
-        .unionByName(by_sequence.applyInArrow(answer_sequences, schema))
-
-    def score(table: pa.Table, answered: pa.Table) -> pa.Table:
-        words = Vocabulary(table)
-        of_words = pa.compute.less(answered["bucket"], buckets)
-        counts, chances = (unpack(answered.filter(side), types)
-                           for side in (of_words, pa.compute.invert(of_words)))
-        count = _looked_up(words.keys, counts["keys"], counts["values"])
-        of_word = np.bincount(words.owner, _looked_up(
-            words.sequences, chances["keys"], chances["values"]), len(words.keys))
-        per_doc = lambda values: np.bincount(words.doc, values[words.word], len(words.sizes))
-        bytes_of = np.bincount(words.owner, minlength=len(words.keys))
-        scores = per_doc(of_word)
+    by_chunk = chunked.mapInArrow(_pack_docs, "chunk int, docs binary").groupBy("chunk")
+
+    def tell(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
+        table = _unpack_docs(packed)
+        learnt = ~table["held_out"].to_numpy(zero_copy_only=False)
+        words = Words(table, lower=True)
+        _, doc, asked = sequences(table, buckets)
+        rows = []
+        for first, docs_of, groups in ((0, doc, asked),
+                                       (buckets, words.doc, distinct_words(words, word_buckets))):
+            for a in groups:
+                counts = np.add.reduceat(learnt[docs_of[a.items]], a.starts, dtype=np.uint32)
+                rows.append((key[0].as_py(), first + a.bucket, len(a.keys),
+                             _squeeze(a.keys), _squeeze(counts)))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (
+            pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+            ["chunk", "bucket", "n", "keys", "counts"])
+
+    # The partitions written hold whole buckets, so that nothing told is shuffled again.
+    partitions = -(-(buckets + word_buckets) // BUCKETS_PER_PARTITION)
+    told = materialize(by_chunk.applyInArrow(tell, TOLD).repartition(partitions, "bucket"))
+    of_words, of_sequences = told.where(F.col("bucket") >= buckets), told.where(F.col("bucket") < buckets)
+
+    def total(bucket: int, told: Gathered) -> pa.Table:
+        return pa.table({"n": [int(told.counts.sum())], "v": [int((told.counts > 0).sum())]})
+
+    n, v = of_words.mapInArrow(_each_bucket(total), "n long, v long").agg(F.sum("n"), F.sum("v")).first()
+    # The end mark is one more word, which every text has once.
+    ends = chunked.where("not held_out").count()
+    n, v = (n or 0) + ends, (v or 0) + (ends > 0)
+
+    def subtree_sums(bucket: int, told: Gathered) -> pa.Table:
+        return Subtrees(told.keys, told.counts, bucket, buckets).sums()
+
+    # A node is two bytes of context and a decision, so their number is bounded.
+    sums = of_sequences \
+        .mapInArrow(_each_bucket(subtree_sums), "node long, zeros double, ones double, mixed double") \
+        .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "mixed")]) \
+        .orderBy("node").toArrow()
+    nodes, zeros, ones, mixed = (c.to_numpy() for c in sums.columns)
+    top = top_chances(nodes, zeros.astype(np.int64), ones.astype(np.int64), mixed)
+
+    def answer_words(bucket: int, told: Gathered) -> pa.Table:
+        return told.answer(bucket, told.counts)
+
+    def answer_sequences(bucket: int, told: Gathered) -> pa.Table:
+        trees = Subtrees(told.keys, told.counts, bucket, buckets)
+        return told.answer(bucket, trees.log10_chances(nodes, top).astype(np.float32))
+
+    answers = of_words.mapInArrow(_each_bucket(answer_words), ANSWERS) \
+        .unionByName(of_sequences.mapInArrow(_each_bucket(answer_sequences), ANSWERS))
+
+    def score(packed: pa.Table, answered: pa.Table) -> pa.Table:
+        table = _unpack_docs(packed)
+        sizes, doc, asked = sequences(table, buckets)
+        found = {b: (d, k) for b, d, k in zip(*(answered[c].to_pylist()
+                                                for c in ("bucket", "answers", "n")))}
+        scores = np.zeros(len(sizes))
+        for a in asked:
+            chances = _unsqueeze(*found[a.bucket], "f4").astype(np.float64)
+            scores += np.bincount(doc[a.items], a.spread(chances), len(sizes))
+        words = Words(table, lower=True)
+        # Every text has its end mark, known if training has any text.
+        known = np.full(len(sizes), int(ends > 0))
+        base = np.full(len(sizes), np.log10((ends + 1) / (n + v + 1)))
+        for a in distinct_words(words, word_buckets):
+            counts, of = _unsqueeze(*found[buckets + a.bucket], "i8"), words.doc[a.items]
+            known += np.bincount(of[a.spread(counts) > 0], minlength=len(sizes))
+            base += np.bincount(of, a.spread(np.log10((counts + 1) / (n + v + 1))), len(sizes))
         return pa.table({
-            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": words.sizes,
-            "n_known": per_doc((count > 0).astype(float)).astype(np.int64),
-            "base_score": per_doc(np.log10((count + 1) / (n + v + 1))), "score": scores,
-            "bits_per_byte": -scores / np.log10(2) / per_doc(bytes_of.astype(float))})
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": words.sizes + 1,
+            "n_known": known, "base_score": base, "score": scores,
+            "bits_per_byte": -scores / np.log10(2) / sizes})
 
-    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")) \
-        .applyInArrow(score, SCORES + ", bits_per_byte double") \
+    return by_chunk.cogroup(answers.groupBy("chunk")) \
+        .applyInArrow(score, SCORES) \
         .withColumn("train_tokens", F.lit(n).cast("long"))
