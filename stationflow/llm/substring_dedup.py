@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,11 @@ def _buckets(keys: np.ndarray, n: int) -> np.ndarray:
     return ((keys >> np.uint64(33)) % np.uint64(n)).astype(np.int32)
 
 
+def chunk_of(chunks: int) -> Column:
+    """The chunk of a document.  The text counts too, as many documents may share or lack an id."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
+
+
 def _number(key: tuple) -> int:
     return key[0].as_py()
 
@@ -58,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     kept = {f"kept_{i}": c for i, c in enumerate(others)}
     chunked = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                           *[F.col(f"`{c}`").alias(k) for k, c in kept.items()],
-                          F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int").alias("chunk"))
+                          chunk_of(chunks).alias("chunk"))
 
     def anchors_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
         at = words.windows(anchor)
@@ -101,8 +106,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         told = unpack(table, {"one": "u8", "two": "u8", "ids": "i8", "place": "i4"})
         order = np.lexsort((told["place"], told["ids"], told["two"], told["one"]))
         one, two = told["one"][order], told["two"][order]
-        later = np.zeros(len(order), dtype=bool)
-        later[1:] = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
+        ids, place = told["ids"][order], told["place"][order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # Rows of one id, or of none, may lie in several chunks: the same place is no repeat.
+        later = (ids != ids[first]) | (place != place[first])
         return pack("bucket", _number(key), told["chunk"][order][later], {"one": one[later]})
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, later: pa.Table) -> pa.Table:
