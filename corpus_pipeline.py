@@ -66,6 +66,12 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = os.path.join(folder, name)
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        kept = stage(spark, docs, data_dir)
+        if stage is pack:
+            packing.write_by_length(kept, path)
+        else:
+            kept.write.parquet(path)
+        # The folders' names give lengths back as the last column, of another type.
+        docs = spark.read.parquet(path).select(
+            *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in kept.schema])
     return docs

@@ -1,6 +1,7 @@
 """The stages from raw documents to sequences keep, drop and cut what they should."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -50,3 +51,6 @@ def test_run_packs_what_the_stages_keep(spark, small_dir):
     for (_, tokens), parts in spans.items():
         ends = [s + n for s, n in sorted(parts)]
         assert [s for s, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] == tokens
+    folders = pieces.select(F.regexp_extract(F.input_file_name(), r"/length=(\d+)/", 1).alias("folder"),
+                            F.octet_length("ids").alias("size")).distinct().collect()
+    assert len(folders) > 1 and all(r.folder == str(r.size // 4) for r in folders)
