@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import (context_trees, embedding_dedup, neighbours, packing, pieces,
-                             quality_rules, simhash, substring_dedup, toxicity, url_filter)
+from stationflow.llm import (context_trees, embedding_dedup, filter_audit, importance, neighbours,
+                             packing, pieces, quality_rules, simhash, substring_dedup, toxicity,
+                             url_filter)
 from stationflow.llm.labels import fold
 from stationflow.sources.tables import read_table
 
@@ -97,3 +98,16 @@ def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate embeddings of equal label: each one's links, group and whether it stays."""
     return embedding_dedup.link_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from each language, in every order of running them."""
+    return filter_audit.audit_text_filters(read_table(spark, data_dir, "documents"),
+                                           read_table(spark, data_dir, "labels"))
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark's texts, and the quarter drawn by that."""
+    drawn = importance.resample(read_table(spark, data_dir, "documents"),
+                                read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

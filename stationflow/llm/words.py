@@ -41,10 +41,11 @@ def span_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: i
 class Words:
     """All words of a chunk of documents in a row: where they lie in the texts, and hashes.
 
-    Words are what white space separates; ``lower`` turns A-Z into a-z.
+    Words are what white space separates, or other bytes that ``apart`` marks; ``lower``
+    turns A-Z into a-z.
     """
 
-    def __init__(self, docs: pa.Table, lower: bool = False):
+    def __init__(self, docs: pa.Table, lower: bool = False, apart: np.ndarray = BLANKS):
         texts = pa.concat_arrays(docs["text"].cast(pa.large_binary()).fill_null(b"").chunks)
         _, offsets, data = texts.buffers()
         self.edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -52,7 +53,7 @@ class Words:
         if lower:
             self.data = LOWER[self.data]
         low, high = self.edges[0], self.edges[-1]
-        inside = ~BLANKS[self.data[low:high]]
+        inside = ~apart[self.data[low:high]]
         # A word also starts, or ends, where its document does.
         cut = self.edges[(self.edges > low) & (self.edges < high)] - low
         begins, closes = inside.copy(), inside.copy()
