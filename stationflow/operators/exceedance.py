@@ -55,3 +55,12 @@ def exceedance_streaks(readings: DataFrame, level: float = HAZARD_LEVEL) -> Data
     return best.select("station", F.col("b.n").cast("bigint").alias("streak_hours"),
                        F.col("b.start").alias("streak_start"),
                        F.col("hazardous_hours").cast("bigint"))
+
+
+def exceedance_calendar(daily_peaks: DataFrame, level: float = HAZARD_LEVEL) -> DataFrame:
+    """Per station and month with readings: the days whose peak PM2.5 is above ``level``.
+
+    Days without any PM2.5 value count as days below it.
+    """
+    return daily_peaks.groupBy("station", F.last_day("day").alias("month_end")).agg(
+        F.count_if(F.col("peak_pm25") > level).alias("exceedance_days"))

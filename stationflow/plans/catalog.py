@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import (audit, docstore, documents, exceedance, load, profile,
-                                   timeseries)
-from stationflow.plans.loads import (between_dates, load_documents_job, load_relational_job,
-                                     write_readings)
+from stationflow.operators import (audit, docstore, documents, exceedance, history, load, profile,
+                                   timeseries, trend)
+from stationflow.plans.loads import (RelationalTables, between_dates, load_documents_job,
+                                     load_relational_job, write_readings)
 from stationflow.schemas import HOURLY_VIEW_COLUMNS, MEASURES
 from stationflow.sources import tables
-from stationflow.storage import content_mark, job_dir
+from stationflow.storage import content_mark, job_dir, kept
 
 # Default range of the range endpoints' checks.
 DEFAULT_RANGE = ("2018-01-01", "2018-01-03 00:00")
@@ -39,11 +39,15 @@ def _docs(spark, data_dir):
 _LOADED: dict[tuple, str] = {}
 
 
+def folder_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names a data folder as it is now; what is kept for it is valid as long."""
+    return (data_dir, *(content_mark(spark, tables.table_path(data_dir, t))
+                        for t in ("raw_hourly", "monitor_sites")))
+
+
 def input_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Names a session and a data folder as it is now; what is kept for it is valid as long."""
-    return (spark.sparkContext.applicationId, data_dir,
-            *(content_mark(spark, tables.table_path(data_dir, t))
-              for t in ("raw_hourly", "monitor_sites")))
+    """As ``folder_state``, for what is kept within one session only."""
+    return (spark.sparkContext.applicationId, *folder_state(spark, data_dir))
 
 
 def _stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +101,16 @@ def load_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.view(spark)
 
 
+def loaded_tables(spark: SparkSession, data_dir: str) -> RelationalTables:
+    """The tables that an earlier relational load of the data folder wrote.
+
+    Only a folder that was never loaded in its present state is loaded here.
+    """
+    return RelationalTables(kept(
+        spark, "loaded_tables", folder_state(spark, data_dir),
+        lambda path: load_relational_job(_raw(spark, data_dir), _sites(spark, data_dir), path)))
+
+
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load documents into a fresh collection, load the same lines again, return the collection.
 
@@ -368,3 +382,36 @@ def station_daily_peaks(spark, data_dir):
 def exceedance_streaks(spark, data_dir):
     """Per station, the longest run of consecutive hours above the hazardous level."""
     return exceedance.exceedance_streaks(readings(spark, data_dir))
+
+
+def station_exceedance_calendar(spark, data_dir):
+    """Per station and month, the days whose peak PM2.5 is above the hazardous level."""
+    return exceedance.exceedance_calendar(exceedance.station_daily_peaks(readings(spark, data_dir)))
+
+
+# ---- trends and transport -----------------------------------------------------------------
+
+def trend_decomposition(spark, data_dir):
+    """Each station's monthly PM2.5 split into trend, season and remainder."""
+    return trend.decompose_months(monthly_mean_by_station(spark, data_dir))
+
+
+def pollution_transport(spark, data_dir):
+    """For each two stations of a city, by how many hours one's PM2.5 follows the other's."""
+    return trend.follow_lags(readings(spark, data_dir), _sites(spark, data_dir))
+
+
+# ---- requests and corrections ---------------------------------------------------------------
+
+def request_history(spark, data_dir, hours: int = 24):
+    """For each logged request, the readings of the hours up to the requested one."""
+    stored = loaded_tables(spark, data_dir)
+    return history.request_history(
+        tables.predict_requests(spark, data_dir), stored.read(spark, "stations"),
+        spark.read.parquet(stored.path("observations")),
+        stored.read(spark, "air_quality_readings"), stored.read(spark, "weather_readings"), hours)
+
+
+def reading_history(spark, data_dir):
+    """Write every value that each station-hour has had, with the time it held."""
+    return _written(history.value_periods(_raw(spark, data_dir)), "reading_history")

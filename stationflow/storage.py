@@ -9,8 +9,10 @@ disappears with a lost executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,3 +117,18 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def kept(spark: SparkSession, job: str, state: tuple, build: Callable[[str], object]) -> str:
+    """The folder that ``build`` wrote for this state of its input, in this or an earlier session.
+
+    ``build`` is called with a fresh folder only if there is none yet.  A small marker names
+    the folder once it is whole, so one left by a failed run is never taken.
+    """
+    name = hashlib.sha256(repr(state).encode()).hexdigest()[:24]
+    marker = os.path.join(checkpoint_root(spark), "stationflow", "kept", job, name)
+    if read_marker(spark, marker) is None:
+        path = job_dir(spark, job)
+        build(path)
+        write_marker(spark, marker, path)
+    return read_marker(spark, marker)
