@@ -171,3 +171,14 @@ def bootstrap_sample(train_rows: DataFrame, n: int, seed: int = SPLIT_SEED) -> D
         F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(total)).cast("bigint")
         .alias("row_index"))
     return draws.join(indexed, "row_index").drop("row_index")
+
+
+def strongest(ranked: list[tuple[str, float]], coverage: float) -> set[str]:
+    """The fewest features, of those ranked by share, that hold ``coverage`` of it; never all."""
+    names, held = set(), 0.0
+    for name, share in ranked[:-1]:
+        if held >= coverage:
+            break
+        names.add(name)
+        held += share
+    return names

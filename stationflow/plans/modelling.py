@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import cyclical
 from stationflow.functions.parsing import parse_local_time
 from stationflow.functions.wind import wind_components as wind_uv
-from stationflow.operators import evaluate, features, forest, network
+from stationflow.operators import evaluate, features, forest, network, sampled_forest
 from stationflow.operators.documents import flatten_documents
 from stationflow.operators.profile import latest_reading
 from stationflow.plans import catalog
-from stationflow.schemas import (BASE_FEATURES, COMPASS_POINTS, GUIDELINE_LIMIT,
+from stationflow.schemas import (BASE_FEATURES, COMPASS_POINTS, GUIDELINE_LIMIT, LAG_FEATURES,
                                  LAGGED_MEASURES, MEASURES, NUMERIC_MEASURES)
 from stationflow.sources import tables
-from stationflow.storage import job_dir, materialize
+from stationflow.storage import job_dir, kept, materialize
 
 BOOTSTRAP_ROWS = 150_000
 
@@ -75,24 +75,32 @@ _MODELS: dict[tuple, tuple] = {}
 
 
 def _vocab_and_names(rows: DataFrame) -> tuple[list[str], list[str]]:
+    """Names of the features, and the stations among them."""
     first = rows.select("feature_names").first()
     names = list(first["feature_names"]) if first else []
     vocab = [n[3:] for n in names if n.startswith("st_")]
     return names, vocab
 
 
+def saved_forest(spark: SparkSession, data_dir: str, settings: forest.ForestSettings) -> str:
+    """Where the forest with these settings is saved for the folder's readings.
+
+    It is trained only if no session has saved it since the readings last changed.
+    """
+    def train(path: str) -> None:
+        rows = labelled_rows(spark, data_dir)
+        model = forest.fit_forest(rows.where(F.col("split") == "train"), settings)
+        forest.save_forest(model, path, settings, *_vocab_and_names(rows))
+    return kept(spark, "forest", (*catalog.folder_state(spark, data_dir), settings), train)
+
+
 def fitted_forest(spark: SparkSession, data_dir: str, settings: forest.ForestSettings):
-    """Train (once per session and data folder) and save a forest; returns (model, scored rows)."""
+    """The saved forest, loaded, and its predictions for all labelled rows, made once per session."""
     key = (*catalog.input_state(spark, data_dir), settings)
-    if key in _MODELS:
-        return _MODELS[key]
-    rows = labelled_rows(spark, data_dir)
-    model = forest.fit_forest(rows.where(F.col("split") == "train"), settings)
-    path = job_dir(spark, "forest")
-    names, vocab = _vocab_and_names(rows)
-    forest.save_forest(model, path, settings, names, vocab)
-    scored = materialize(forest.predict(model, rows, settings.log_label))
-    _MODELS[key] = (model, scored, path)
+    if key not in _MODELS:
+        model, _ = forest.load_forest(spark, saved_forest(spark, data_dir, settings))
+        _MODELS[key] = (model, materialize(
+            forest.predict(model, labelled_rows(spark, data_dir), settings.log_label)))
     return _MODELS[key]
 
 
@@ -102,16 +110,40 @@ def _metrics_with_rows(scored: DataFrame) -> DataFrame:
 
 def train_forest_baseline(spark, data_dir):
     """Baseline forest (100 trees, depth 10) and its accuracy per split."""
-    _, scored, _ = fitted_forest(spark, data_dir, forest.BASELINE)
+    _, scored = fitted_forest(spark, data_dir, forest.BASELINE)
     return _metrics_with_rows(scored)
 
 
 def train_log_forest(spark, data_dir):
     """The chosen model: a forest on ln(1 + PM2.5), accuracy per split on the original scale."""
-    _, scored, _ = fitted_forest(spark, data_dir, forest.LOG_FOREST)
+    _, scored = fitted_forest(spark, data_dir, forest.LOG_FOREST)
     return _metrics_with_rows(scored).drop("mse")
 
 
+def prune_features(spark, data_dir, coverage: float = 0.99):
+    """Rank the baseline forest's features, drop the weak ones and refit without them.
+
+    The fewest features are kept that hold ``coverage`` of all importance, and never all.
+    The lean forest is saved with the names of its features.
+    """
+    model, scored = fitted_forest(spark, data_dir, forest.BASELINE)
+    names, _ = _vocab_and_names(scored)
+    ranked = forest.rank_features(model, names)
+    kept_names = features.strongest(ranked, coverage)
+    places = [i + 1 for i, name in enumerate(names) if name in kept_names]
+    lean_rows = scored.drop("prediction").withColumn(
+        "features", F.transform(F.array(*map(F.lit, places)), lambda i: F.element_at("features", i)))
+    lean = forest.fit_forest(lean_rows.where(F.col("split") == "train"), forest.BASELINE)
+    lean_names = [names[i - 1] for i in places]
+    forest.save_forest(lean, job_dir(spark, "lean_forest"), forest.BASELINE, lean_names,
+                       [n[3:] for n in lean_names if n.startswith("st_")])
+    full_r2, lean_r2 = (evaluate.regression_metrics(r.where(F.col("split") == "validation")).first()["r2"]
+                        for r in (scored, forest.predict(lean, lean_rows, log_label=False)))
+    return spark.createDataFrame(
+        [(name, share, name in kept_names, full_r2, lean_r2) for name, share in ranked],
+        "feature string, importance double, kept boolean, full_r2 double, lean_r2 double")
+
+
 FOREST_GRID = [
     {"trees": t, "depth": d, "features_rule": f, "min_leaf": leaf, "min_split": s}
     for t in (100, 200) for d in (10, 15, 20) for f in ("sqrt", "log2")
@@ -119,69 +151,42 @@ FOREST_GRID = [
 ]
 
 
-def tune_forest(spark, data_dir, n: int = BOOTSTRAP_ROWS, tries: int = 5, seed: int = 42,
-                parallelism: int = 4):
-    """Cross-validate five seeded settings of the grid on the bootstrap sample; refit the best.
+TUNING_FOLDS = 3
 
-    Every draw of the sample gets a fold from a hash of its draw number, so the
-    folds are those of the sample itself.  Each fit then trains on the distinct
-    rows of its folds weighted by how often they were drawn (MLlib's instance
-    weights), which is the same data as the repeated draws at a fraction of the
-    rows.  The fifteen fold fits run concurrently from a thread pool, so Spark
-    interleaves their jobs.  MLlib forests have no minimum-rows-to-split
-    setting; ``min_split`` is reported, and a split already needs two leaves of
-    at least ``min_leaf`` rows.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    rows = labelled_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    sample = features.bootstrap_sample(train, n, seed).withColumn(
-        "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("draw")), F.lit(3)).cast("int"))
-    by_fold = materialize(
-        sample.groupBy("station", "observed_at", "fold")
-        .agg(F.count("*").cast("double").alias("weight"), F.first("features").alias("features"),
-             F.first("label").alias("label")))
-    chosen = random.Random(seed).sample(FOREST_GRID, tries)
-
-    def settings_of(s):
-        return forest.ForestSettings(trees=s["trees"], depth=s["depth"],
-                                     features_rule=s["features_rule"], min_leaf=s["min_leaf"],
-                                     seed=seed)
-
-    def weighted(df):
-        return (df.groupBy("station", "observed_at")
-                .agg(F.sum("weight").alias("weight"), F.first("features").alias("features"),
-                     F.first("label").alias("label")))
-
-    def fold_mse(task):
-        i, fold = task
-        model = forest.fit_forest(training[fold], settings_of(chosen[i]), weight_col="weight")
-        held = forest.predict(model, by_fold.where(F.col("fold") == fold), log_label=False)
-        err = F.col("label") - F.col("prediction")
-        r = held.agg((F.sum(err * err * F.col("weight")) / F.sum("weight")).alias("mse")).first()
-        return i, fold, float(r["mse"])
-
-    # Every fold's rows are spread over the cores and kept for the five fits that use them.
-    parts = spark.sparkContext.defaultParallelism
-    training = [weighted(by_fold.where(F.col("fold") != f)).repartition(parts).persist()
-                for f in range(3)]
-    tasks = [(i, f) for i in range(len(chosen)) for f in range(3)]
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(fold_mse, tasks))
-    finally:
-        for rows in training:
-            rows.unpersist()
-    cv = [sum(m for i, _, m in results if i == k) / 3 for k in range(len(chosen))]
-    best = min(range(len(chosen)), key=lambda k: cv[k])
-    refit = forest.fit_forest(weighted(by_fold).repartition(parts), settings_of(chosen[best]), weight_col="weight")
-    refit.write().save(job_dir(spark, "tune_forest"))
-    out = [(s["trees"], s["depth"], s["features_rule"], s["min_leaf"], s["min_split"],
-            cv[i], i == best) for i, s in enumerate(chosen)]
+def tuning_sample(train: DataFrame, n: int, seed: int) -> sampled_forest.Sample:
+    """``n`` draws from the training rows, each put into a fold by its number."""
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col("draw")), F.lit(TUNING_FOLDS))
+    drawn = features.bootstrap_sample(train, n, seed).groupBy("station", "observed_at").agg(
+        F.first("features").alias("features"), F.first("label").alias("label"),
+        F.array(*[F.count_if(fold == f) for f in range(TUNING_FOLDS)]).alias("draws"))
+    return sampled_forest.collect_sample(drawn.orderBy("station", "observed_at").drop("station", "observed_at"),
+                                         len(BASE_FEATURES + LAG_FEATURES), TUNING_FOLDS)
+
+
+def tune_forest_job(spark: SparkSession, rows: DataFrame, path: str, n: int = BOOTSTRAP_ROWS,
+                    tries: int = 5, seed: int = 42, grid: list[dict] = FOREST_GRID) -> DataFrame:
+    """Cross-validate some seeded settings of a grid on a bootstrap sample; refit and save the best.
+
+    ``rows`` are labelled feature rows with their split.  The sample holds ``n`` draws at
+    any scale, so every tree grows within one task.
+    """
+    sample = tuning_sample(rows.where(F.col("split") == "train"), n, seed)
+    chosen = random.Random(seed).sample(grid, min(tries, len(grid)))
+    settings = [sampled_forest.TreeSettings(**s, seed=seed) for s in chosen]
+    errors = sampled_forest.cross_validate(spark, sample, settings)
+    best = errors.index(min(errors))
+    names, _ = _vocab_and_names(rows)
+    sampled_forest.fit_trees(spark, sample, settings[best], path, names)
     return spark.createDataFrame(
-        out, "trees int, depth int, features_rule string, min_leaf int, min_split int, "
-             "cv_mse double, chosen boolean")
+        [(*s.values(), e, i == best) for i, (s, e) in enumerate(zip(chosen, errors))],
+        "trees int, depth int, features_rule string, min_leaf int, min_split int, "
+        "cv_mse double, chosen boolean")
+
+
+def tune_forest(spark, data_dir):
+    """Search five of the forest settings by cross-validation and save the best forest."""
+    return tune_forest_job(spark, labelled_rows(spark, data_dir), job_dir(spark, "tune_forest"))
 
 
 # ---- networks ---------------------------------------------------------------------------
@@ -193,9 +198,8 @@ def _networks(spark, data_dir):
     rows = labelled_rows(spark, data_dir)
     names, _ = _vocab_and_names(rows)
     n_features = len(names)
-    parts = spark.sparkContext.defaultParallelism
-    train = materialize(rows.where(F.col("split") == "train")
-                        .select("features", "label").repartition(parts))
+    train = materialize(network.spread_rows(
+        rows.where(F.col("split") == "train").select("features", "label")))
     scaler = network.fit_scaler(train, n_features)
     evaluate_rows = rows.where(F.col("split").isin("train", "validation"))
     path = job_dir(spark, "networks")
@@ -260,8 +264,8 @@ def residual_distribution(spark, data_dir):
 
 def compare_models(spark, data_dir):
     """Test-set MAE, RMSE and R2 of the baseline forest, the log forest and the Huber network."""
-    _, f_scored, _ = fitted_forest(spark, data_dir, forest.BASELINE)
-    _, l_scored, _ = fitted_forest(spark, data_dir, forest.LOG_FOREST)
+    _, f_scored = fitted_forest(spark, data_dir, forest.BASELINE)
+    _, l_scored = fitted_forest(spark, data_dir, forest.LOG_FOREST)
     trained, _, rows, _ = _networks(spark, data_dir)
     n_scored = network.score_network(trained["huber"], rows.select(
         "station", "observed_at", "features", "label", "split"))
@@ -354,8 +358,9 @@ def serving_features(spark, data_dir):
 
 def score_readings(spark, data_dir):
     """Answer each prediction request with the log forest's PM2.5 and its guideline status."""
-    model, _, _ = fitted_forest(spark, data_dir, forest.LOG_FOREST)
-    vectors = serving_features(spark, data_dir)
+    model, saved = forest.load_forest(spark, saved_forest(spark, data_dir, forest.LOG_FOREST))
+    stations = spark.createDataFrame([(s,) for s in saved["vocabulary"]], "station string")
+    vectors = serving_vector(requested_readings(spark, data_dir), stations)
     scored = forest.predict(model, vectors, log_label=True)
     req = _requests(spark, data_dir).select("ask_id")
     out = req.join(scored.select("ask_id", "station", "observed_at", "prediction"),
