@@ -44,14 +44,30 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(checkpoint_root(spark), "stationflow", job, run_id)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+#: Whether Spark deletes the shuffle files of a query when it ends, not when it forgets the query.
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder.
 
     Unlike a local checkpoint this survives the loss of the executor that
-    computed it.
+    computed it.  With ``free_shuffles`` the shuffled data behind it, which nothing
+    needs any more, is deleted at once, so that large rows don't stay on disk twice.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if not free_shuffles:
+        return df.checkpoint(eager=True)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, None)
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new query, which heeds the setting
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES_CONF)
+        else:
+            spark.conf.set(FREE_SHUFFLES_CONF, before)
 
 
 def _fs(spark: SparkSession, path: str):
