@@ -353,9 +353,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
             ["chunk", "bucket", "n", "keys", "counts"])
 
-    # The partitions written hold whole buckets, so that nothing told is shuffled again.
+    # The partitions written hold whole buckets, so that nothing told is shuffled again, and
+    # what was shuffled before doesn't stay on disk beside them.
     partitions = -(-(buckets + word_buckets) // BUCKETS_PER_PARTITION)
-    told = materialize(by_chunk.applyInArrow(tell, TOLD).repartition(partitions, "bucket"))
+    told = materialize(by_chunk.applyInArrow(tell, TOLD).repartition(partitions, "bucket"),
+                       free_shuffles=True)
     of_words, of_sequences = told.where(F.col("bucket") >= buckets), told.where(F.col("bucket") < buckets)
 
     def total(bucket: int, told: Gathered) -> pa.Table:
