@@ -142,12 +142,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document of smallest id in every group of near duplicates, with all its columns.
+    """One document of every group of near duplicates, with all its columns.
 
-    Rows that repeat an id are one document, of which one row stays.  Documents
-    without an id can't be told apart, so all of them stay.
+    It is the one of smallest id and, of those, smallest checksum of id and text.  Of rows
+    that repeat both id and text one stays.  Different texts under one id are documents of
+    their own, and a null text is an empty one.  Documents without an id can't be told
+    apart, so all of them stay.
     """
-    ids = near_duplicate_groups(docs, shingle, radius) \
-        .where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi")
-    return named.unionByName(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    checksum = F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), text))
+    rows = materialize(named.select("doc_id", checksum.alias("checksum"),
+                                    fingerprints(F.col("text"), shingle).alias("fingerprint")))
+    # Fingerprints are linked by themselves: an id may stand for several of them.
+    prints = materialize(rows.select("fingerprint", F.col("fingerprint").alias("first")).distinct())
+    reached = smallest_reachable(_links(prints, radius, prints.count()))
+    chosen = rows.join(reached, rows["fingerprint"] == reached["node"], "left") \
+        .groupBy(F.coalesce("component", "fingerprint")) \
+        .agg(F.min(F.struct("doc_id", "checksum"))["checksum"].alias("checksum"))
+    kept = named.select(checksum.alias("checksum"), F.struct("*").alias("document")) \
+        .join(chosen, "checksum", "left_semi").dropDuplicates(["checksum"]).select("document.*")
+    return kept.unionByName(docs.where("doc_id is null"))

@@ -64,6 +64,23 @@ def test_groups_like_brute_force(spark, monkeypatch, most):
             assert r.component_id == expected[r.doc_id]
 
 
+def test_one_of_each_group_stays(spark):
+    texts = invented()
+    # Made-up clashes: ids with two texts, and repeated rows.
+    other = "another text under an id that stands for one already"
+    rows = [*texts.items(), (12, other), (20, other + " twice"), (15, texts[15])]
+    docs = spark.createDataFrame([(i, t, n, "x") for n, (i, t) in enumerate(rows)],
+                                 "doc_id long, text string, n int, checksum string")
+    kept = simhash.keep_one_of_each(docs).collect()
+    prints = {n: plain_fingerprint(t) for n, (_, t) in enumerate(rows)}
+    groups = plain_groups(prints, 4)
+    assert sorted(groups[r.n] for r in kept) == sorted(set(groups.values()))
+    for r in kept:
+        assert r.doc_id == min(rows[n][0] for n in prints if groups[n] == groups[r.n])
+    again = simhash.keep_one_of_each(docs.repartition(5, "n")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(r.doc_id, r.text) for r in again}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0
