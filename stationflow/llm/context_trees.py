@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.words import Words
+from stationflow.llm.words import BLOCK, Words
 from stationflow.storage import materialize
 
 #: Bytes of context, and how many of them, the latest ones, choose a sequence's bucket.
@@ -202,8 +202,12 @@ class Asked(NamedTuple):
 def _by_bucket(bucket: np.ndarray, buckets: int,
                keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[Asked]:
     """The distinct keys of the items in each bucket; larger bucket numbers are left out."""
-    order = np.argsort(bucket, kind="stable").astype(np.int32)
-    ends = np.cumsum(np.bincount(bucket, minlength=buckets)[:buckets])
+    # Bucket and item number, sorted in place as one number, need half of argsort's memory.
+    both = np.arange(len(bucket), dtype="<u8")
+    both.view("<u2")[3::4] = bucket
+    both.sort()
+    order = both.view("<i4")[::2]
+    ends = np.searchsorted(both, np.arange(1, buckets + 1, dtype=np.uint64) << np.uint64(48))
     for b, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
         if end > start:
             items = order[start:end]
@@ -227,10 +231,9 @@ def sequences(docs: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, Ite
     # Read as one number, the bytes before a place have the latest as the highest.
     context = np.ndarray(len(data) - DEPTH, "<u8", data, strides=(1,))
     doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + DEPTH)[DEPTH:]
-    near = data[DEPTH - 1:-1].astype(np.uint32)
-    for back in range(2, NEAR + 1):
-        near = near << np.uint32(8) | data[DEPTH - back:-back]
-    bucket = (near % np.uint32(buckets)).astype(np.uint16)
+    bucket = np.empty(len(context), dtype=np.uint16)
+    for at in range(0, len(bucket), BLOCK):
+        bucket[at:at + BLOCK] = (context[at:at + BLOCK] >> np.uint64(40)) % np.uint64(buckets)
     # The zeros before all texts but the first are only context.
     gaps = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
     bucket[(gaps[:, None] + np.arange(DEPTH)).ravel()] = buckets
@@ -266,19 +269,21 @@ class Gathered:
 
     def __init__(self, table: pa.Table):
         self.chunks, self.sizes = table["chunk"], table["n"].to_pylist()
-        keys, counts = (np.concatenate([_unsqueeze(d, n, kind) for d, n in zip(
-            table[c].to_pylist(), self.sizes)]) for c, kind in (("keys", "u8"), ("counts", "u4")))
-        self.keys, self.at = np.unique(keys, return_inverse=True)
-        self.counts = np.bincount(self.at, counts, len(self.keys)).astype(np.int64)
+        told = [_unsqueeze(d, n, "u8") for d, n in zip(table["keys"].to_pylist(), self.sizes)]
+        self.keys = np.unique(np.concatenate(told))
+        self.counts = np.zeros(len(self.keys), dtype=np.int64)
+        #: Where each chunk's keys, of which none repeats, lie among all.
+        self.at = []
+        for keys, d, n in zip(told, table["counts"].to_pylist(), self.sizes):
+            self.at.append(np.searchsorted(self.keys, keys).astype(np.int32))
+            self.counts[self.at[-1]] += _unsqueeze(d, n, "u4")
 
     def answer(self, bucket: int, values: np.ndarray) -> pa.Table:
         """Each chunk's answers, in the order of the keys that it told."""
-        ends = np.cumsum(self.sizes)
         return pa.table({
-            "chunk": self.chunks, "bucket": pa.array([bucket] * len(ends), pa.int32()),
+            "chunk": self.chunks, "bucket": pa.array([bucket] * len(self.at), pa.int32()),
             "n": pa.array(self.sizes, pa.int32()),
-            "answers": pa.array([_squeeze(values[self.at[e - n:e]])
-                                 for n, e in zip(self.sizes, ends)], pa.binary())})
+            "answers": pa.array([_squeeze(values[at]) for at in self.at], pa.binary())})
 
 
 def _pack_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,15 +345,18 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def tell(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
         table = _unpack_docs(packed)
         learnt = ~table["held_out"].to_numpy(zero_copy_only=False)
-        words = Words(table, lower=True)
-        _, doc, asked = sequences(table, buckets)
         rows = []
-        for first, docs_of, groups in ((0, doc, asked),
-                                       (buckets, words.doc, distinct_words(words, word_buckets))):
+
+        def add(first: int, doc: np.ndarray, groups: Iterator[Asked]) -> None:
             for a in groups:
-                counts = np.add.reduceat(learnt[docs_of[a.items]], a.starts, dtype=np.uint32)
+                counts = np.add.reduceat(learnt[doc[a.items]], a.starts, dtype=np.uint32)
                 rows.append((key[0].as_py(), first + a.bucket, len(a.keys),
                              _squeeze(a.keys), _squeeze(counts)))
+
+        words = Words(table, lower=True)
+        add(buckets, words.doc, distinct_words(words, word_buckets))
+        del words  # before the sequences, which take most memory
+        add(0, *sequences(table, buckets)[1:])
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (
             pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
             ["chunk", "bucket", "n", "keys", "counts"])
@@ -391,23 +399,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(packed: pa.Table, answered: pa.Table) -> pa.Table:
         table = _unpack_docs(packed)
-        sizes, doc, asked = sequences(table, buckets)
         found = {b: (d, k) for b, d, k in zip(*(answered[c].to_pylist()
                                                 for c in ("bucket", "answers", "n")))}
-        scores = np.zeros(len(sizes))
-        for a in asked:
-            chances = _unsqueeze(*found[a.bucket], "f4").astype(np.float64)
-            scores += np.bincount(doc[a.items], a.spread(chances), len(sizes))
         words = Words(table, lower=True)
+        n_tokens = words.sizes + 1
         # Every text has its end mark, known if training has any text.
-        known = np.full(len(sizes), int(ends > 0))
-        base = np.full(len(sizes), np.log10((ends + 1) / (n + v + 1)))
+        known = np.full(len(n_tokens), int(ends > 0))
+        base = np.full(len(n_tokens), np.log10((ends + 1) / (n + v + 1)))
         for a in distinct_words(words, word_buckets):
             counts, of = _unsqueeze(*found[buckets + a.bucket], "i8"), words.doc[a.items]
-            known += np.bincount(of[a.spread(counts) > 0], minlength=len(sizes))
-            base += np.bincount(of, a.spread(np.log10((counts + 1) / (n + v + 1))), len(sizes))
+            known += np.bincount(of[a.spread(counts) > 0], minlength=len(n_tokens))
+            base += np.bincount(of, a.spread(np.log10((counts + 1) / (n + v + 1))), len(n_tokens))
+        del words  # before the sequences, which take most memory
+        sizes, doc, asked = sequences(table, buckets)
+        scores = np.zeros(len(sizes))
+        for a in asked:
+            chances = _unsqueeze(*found[a.bucket], "f4").astype(np.float64)
+            scores += np.bincount(doc[a.items], a.spread(chances), len(sizes))
         return pa.table({
-            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": words.sizes + 1,
+            "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": n_tokens,
             "n_known": known, "base_score": base, "score": scores,
             "bits_per_byte": -scores / np.log10(2) / sizes})
 
