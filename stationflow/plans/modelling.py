@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from stationflow.functions.calendar import cyclical
 from stationflow.functions.parsing import parse_local_time
 from stationflow.functions.wind import wind_components as wind_uv
+from stationflow.functions.wind import wind_degrees
 from stationflow.operators import evaluate, features, forest, network, sampled_forest
 from stationflow.operators.documents import flatten_documents
 from stationflow.operators.profile import latest_reading
 from stationflow.plans import catalog
-from stationflow.schemas import (BASE_FEATURES, COMPASS_POINTS, GUIDELINE_LIMIT, LAG_FEATURES,
-                                 LAGGED_MEASURES, MEASURES, NUMERIC_MEASURES)
+from stationflow.schemas import (BASE_FEATURES, GUIDELINE_LIMIT, LAG_FEATURES, LAGGED_MEASURES,
+                                 MEASURES, NUMERIC_MEASURES)
 from stationflow.sources import tables
 from stationflow.storage import job_dir, kept, materialize
 
@@ -331,10 +332,7 @@ def serving_vector(reading: DataFrame, vocabulary: DataFrame) -> DataFrame:
     num = {m: F.coalesce(F.col(m).cast("double"), F.lit(0.0)) for m in NUMERIC_MEASURES}
     wd = F.upper(F.trim(F.col("wd")))
     wd = F.when(wd.isNull() | (wd == ""), F.lit("N")).otherwise(wd)
-    pairs = []
-    for i, name in enumerate(COMPASS_POINTS):
-        pairs += [F.lit(name), F.lit(22.5 * i)]
-    deg = F.coalesce(F.try_element_at(F.create_map(*pairs), wd), F.lit(0.0))
+    deg = F.coalesce(wind_degrees(wd), F.lit(0.0))
     u, v = wind_uv(num["wspm"], deg)
     t = F.col("observed_at")
     hs, hc = cyclical(F.hour(t), 24)
