@@ -202,3 +202,19 @@ def test_day_buckets_match_whole_series(spark):
             want = g["pm25"].corr(g["wspm"].shift(k))
             got = corr[(s, k)]
             assert (got is None and (pd.isna(want))) or got == round(want, 2)
+
+
+def test_lags_reach_back_through_short_months(spark):
+    start = dt.datetime(2018, 1, 1)
+    series = {"A": [0, 1, 2, 40 * 24, 70 * 24, 71 * 24, 200 * 24], "B": [5, 90 * 24]}
+    rows = [(s, start + dt.timedelta(hours=h), None if h == 1 else float(h))
+            for s, hours in series.items() for h in hours]
+    df = spark.createDataFrame(rows, "station string, observed_at timestamp_ntz, v double")
+    lagged = timeseries.with_lags(df, ["v"], (1, 2, 4))
+    found = {(r.station, r.observed_at): (r.v_lag_1, r.v_lag_2, r.v_lag_4) for r in lagged.collect()}
+    for s in series:
+        own = [r for r in rows if r[0] == s]
+        for i, r in enumerate(own):
+            assert found[r[:2]] == tuple(own[i - k][2] if i >= k else None for k in (1, 2, 4))
+    # Months get a list of the rows before them, not copies of all columns.
+    assert "Union" not in lagged._jdf.queryExecution().optimizedPlan().toString()
