@@ -60,6 +60,14 @@ def test_feature_table_order_and_splits(spark):
                                                           ("test", 5)}
 
 
+def test_indicators_need_no_function_call_per_station(spark):
+    df = spark.createDataFrame([("A", ["A", "B", "C"]), ("C", ["A", "B", "C"]), ("X", ["A", "B", "C"]),
+                                (None, ["A"])], "s string, v array<string>")
+    made = df.select(features.feature_vector([F.lit(7)], [F.lit(8.5)], F.col("s"), F.col("v")).alias("f"))
+    assert [r.f[2:] for r in made.collect()] == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0]]
+    assert "lambda" not in made._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bootstrap_draws_exactly_n(spark):
     rows = spark.range(100).select(F.lit("S").alias("station"),
                                    F.timestamp_seconds(F.col("id") * 3600).alias("observed_at"),
