@@ -23,6 +23,10 @@ def test_splits_by_time_are_made_without_vectors(spark, small_dir):
     assert "vocabulary" not in plan_of(modelling.chronological_split(spark, small_dir))
 
 
+def test_splits_are_made_without_vectors(spark, small_dir):
+    assert "vocabulary" not in plan_of(modelling.split_assignment(spark, small_dir))
+
+
 def sample(n=400, seed=1):
     rng = np.random.default_rng(seed)
     dense, indicator = rng.normal(size=(n, 3)), rng.integers(-1, 2, n)
