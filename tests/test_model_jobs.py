@@ -27,6 +27,12 @@ def test_splits_are_made_without_vectors(spark, small_dir):
     assert "vocabulary" not in plan_of(modelling.split_assignment(spark, small_dir))
 
 
+def test_default_predictions_need_no_vectors(spark, small_dir):
+    scored = modelling.lag_baseline(spark, small_dir)
+    assert "vocabulary" not in plan_of(scored)
+    assert {"split", "label", "prediction"} < set(scored.columns)
+
+
 def sample(n=400, seed=1):
     rng = np.random.default_rng(seed)
     dense, indicator = rng.normal(size=(n, 3)), rng.integers(-1, 2, n)
