@@ -33,6 +33,13 @@ def test_default_predictions_need_no_vectors(spark, small_dir):
     assert {"split", "label", "prediction"} < set(scored.columns)
 
 
+def test_residuals_are_stored_without_vectors(spark, small_dir):
+    found = modelling.residual_table(spark, small_dir)
+    assert "vocabulary" not in plan_of(found) and "Window" not in plan_of(found)
+    ends = found.agg(F.min("actual"), F.max("actual"), F.min("label_min"), F.max("label_max")).first()
+    assert ends[0] == ends[2] and ends[1] == ends[3]
+
+
 def sample(n=400, seed=1):
     rng = np.random.default_rng(seed)
     dense, indicator = rng.normal(size=(n, 3)), rng.integers(-1, 2, n)
