@@ -40,6 +40,14 @@ def test_residuals_are_stored_without_vectors(spark, small_dir):
     assert ends[0] == ends[2] and ends[1] == ends[3]
 
 
+def test_model_rows_are_stored_without_vectors(spark, small_dir, rows):
+    stored = modelling.model_rows(spark, small_dir)
+    assert not [c for c, kind in stored.dtypes if kind.startswith("array")]
+    expected = modelling.feature_table(spark, small_dir)
+    assert rows.count() == stored.count() == expected.count()
+    assert rows.select(expected.columns).exceptAll(expected).isEmpty()
+
+
 def sample(n=400, seed=1):
     rng = np.random.default_rng(seed)
     dense, indicator = rng.normal(size=(n, 3)), rng.integers(-1, 2, n)
