@@ -260,5 +260,27 @@ def test_every_streamed_call_gets_an_outcome(spark):
     assert {r.call_id: r.outcome for r in logged} == {1: "deleted", 2: "invalid", 3: "not_found"}
 
 
+def _batches(state):
+    """How many micro-batches a stream has finished."""
+    return len([n for n in os.listdir(os.path.join(state, "checkpoint", "commits")) if n.isdigit()])
+
+
+def _small_deliveries(spark, pm25):
+    """A landing folder of files that each send the same hour anew, and a folder for the state."""
+    landing, state = (tempfile.mkdtemp(prefix=f"{n}-", dir="/tmp") for n in ("landing", "state"))
+    raw = spark.createDataFrame(
+        [raw_row(f"f{i:02d}.csv", 2, "2018", "1", "1", "0", pm25=str(v),
+                 received_at=dt.datetime(2018, 2, 1 + i)) for i, v in enumerate(pm25)], RAW_SCHEMA)
+    _landing(spark, raw, landing)
+    return landing, state
+
+
+def test_stream_load_takes_small_files_together(spark):
+    landing, state = _small_deliveries(spark, range(20))
+    (reading,) = stream_load_readings_job(spark, landing, sites_df(spark), state).collect()
+    assert float(reading["pm25"]) == 19 and reading["source_file"] == "f00.csv"
+    assert _batches(state) == 1
+
+
 def test_fields_cover_raw_schema():
     assert [f.name for f in RAW_SCHEMA.fields][3:] == FIELDS
