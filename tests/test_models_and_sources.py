@@ -282,5 +282,12 @@ def test_stream_load_takes_small_files_together(spark):
     assert _batches(state) == 1
 
 
+def test_monthly_means_take_small_files_together(spark):
+    landing, state = _small_deliveries(spark, range(20))
+    (month,) = stream_monthly_means_job(spark, landing, state).collect()
+    assert (month["mean_pm25"], month["readings"]) == (19, 1)
+    assert _batches(state) == 1
+
+
 def test_fields_cover_raw_schema():
     assert [f.name for f in RAW_SCHEMA.fields][3:] == FIELDS
