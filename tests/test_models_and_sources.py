@@ -275,6 +275,16 @@ def _small_deliveries(spark, pm25):
     return landing, state
 
 
+def test_alerts_follow_each_file_of_one_batch(spark):
+    landing, state = _small_deliveries(spark, [100, 310, 320, 200, 400])
+    (alert,) = stream_hazard_alerts_job(spark, landing, state).collect()
+    assert _batches(state) == 1
+    assert float(alert["pm25"]) == 400 and alert["first_alert_at"] == dt.datetime(2018, 2, 2)
+    events = spark.read.parquet(os.path.join(state, "events")).orderBy("at").collect()
+    assert [(e["event"], e["at"].day, float(e["pm25"])) for e in events] == \
+        [("alert", 2, 310), ("withdraw", 4, 200), ("alert", 5, 400)]
+
+
 def test_stream_load_takes_small_files_together(spark):
     landing, state = _small_deliveries(spark, range(20))
     (reading,) = stream_load_readings_job(spark, landing, sites_df(spark), state).collect()
