@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from stationflow.operators.changes import KEY, apply_calls, typed_calls, typed_outcomes
 from stationflow.operators.evaluate import attach_one_row
 from stationflow.storage import list_children, path_exists
-from stationflow.streaming.readings import KEEP_ALL_FILES, run_stream
+from stationflow.streaming.readings import KEEP_ALL_FILES, batch_limit, run_stream
 
 CALL_SCHEMA = T.StructType([
     T.StructField("call_id", T.LongType()), T.StructField("called_at", T.TimestampType()),
@@ -32,14 +32,15 @@ LATENESS = "INTERVAL 72 HOURS"
 KEY_BUCKETS = 64
 
 
-def call_stream(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+def call_stream(spark: SparkSession, landing_dir: str,
+                files_per_batch: int | None = None) -> DataFrame:
     return (spark.readStream.schema(CALL_SCHEMA).options(**KEEP_ALL_FILES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+            .options(**batch_limit(files_per_batch)).parquet(landing_dir))
 
 
 def stream_api_writes_job(spark: SparkSession, landing_dir: str, readings: DataFrame,
                           registry: DataFrame, state_dir: str,
-                          files_per_batch: int = 4) -> tuple[DataFrame, DataFrame]:
+                          files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the call stream; returns (readings after all calls, per-call outcomes)."""
     log_root = os.path.join(state_dir, "calls")
     schema = typed_calls(spark.createDataFrame([], CALL_SCHEMA)).schema

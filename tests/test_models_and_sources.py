@@ -299,5 +299,21 @@ def test_monthly_means_take_small_files_together(spark):
     assert _batches(state) == 1
 
 
+def test_call_stream_takes_small_files_together(spark):
+    landing, state = (tempfile.mkdtemp(prefix=f"{n}-", dir="/tmp") for n in ("calls", "state"))
+    path = "/api/v1/sql/air-quality/Testa North_2018-01-01T00:00:00"
+    for i in range(6):
+        spark.createDataFrame([(i, dt.datetime(2020, 1, 1), "DELETE", path, None)], CALL_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    sites = sites_df(spark)
+    readings = load.hourly_readings(
+        raw_df(spark, [raw_row("a.csv", 2, "2018", "1", "1", "0")]), sites)
+    store, outcomes = stream_api_writes_job(spark, landing, readings, sites, state)
+    assert store.count() == 0
+    assert {r.call_id: r.outcome for r in outcomes.collect()} == \
+        {0: "deleted"} | {i: "not_found" for i in range(1, 6)}
+    assert _batches(state) == 1
+
+
 def test_fields_cover_raw_schema():
     assert [f.name for f in RAW_SCHEMA.fields][3:] == FIELDS
