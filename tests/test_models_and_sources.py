@@ -143,6 +143,24 @@ def test_network_training_reduces_loss(spark):
     assert scored.collect() == again.collect()
 
 
+def test_network_trains_on_blocks_as_on_rows(spark):
+    # Made-up rows: three measures and 400 station indicators, of which one is set.
+    rows = spark.range(3000, numPartitions=2).selectExpr(
+        "transform(sequence(0, 402), i -> if(i < 3, double(id * (i + 7) % 101), double(i - 3 = id % 400))) features",
+        "double(id * 7 % 101) label", "if(id % 10 = 0, 'validation', 'train') split")
+    train = rows.where("split = 'train'")
+    blocks, seen = network.in_blocks(train).cache(), network.in_blocks(rows).cache()
+    assert {r["split"]: r["n"] for r in seen.groupBy("split").agg(F.sum("rows").alias("n")).collect()} \
+        == {"train": 2700, "validation": 300}
+    # Indicators take hardly any room, however many stations there are.
+    assert seen.agg(F.sum(F.length("numbers"))).first()[0] < 3000 * 403 * 8 / 50
+    preset, scaler = network.NetworkPreset("check", units=8, batch=32, epochs=2), network.fit_scaler(train, 403)
+    (of_blocks, history), (of_rows, same) = (network.train_network(t, e, preset, 403, scaler)
+                                             for t, e in ((blocks, seen), (train, rows)))
+    assert of_blocks.params == pytest.approx(of_rows.params)
+    assert history[-1][1]["validation"] == pytest.approx(same[-1][1]["validation"])
+
+
 def test_json_export_round_trips(spark):
     raw = raw_df(spark, [raw_row("a.csv", 2, "2018", "1", "1", "0", pm25="NA", wd="NE"),
                          raw_row("a.csv", 3, "2018", "1", "1", "1", pm25="12.5")])
