@@ -135,6 +135,8 @@ def test_networks_reach_their_accuracy_on_few_rows(spark, small_dir):
     report = modelling.train_network(spark, small_dir).toPandas().set_index(["preset", "epoch"])
     truth = modelling.labelled_rows(spark, small_dir).select("station", "observed_at", "split", "label")
     scored = modelling.score_network(spark, small_dir).join(truth, ["station", "observed_at"])
+    passes = modelling.score_network(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert passes.count("ArrowEvalPython") == 1  # one pass over the rows for all presets
     for preset in ("baseline", "wide", "huber"):
         assert report["train_loss"][preset, 10] < report["train_loss"][preset, 1]
         r2 = {r.split: r.r2 for r in evaluate.regression_metrics(
