@@ -98,6 +98,28 @@ def test_search_refits_and_saves_the_best(spark, rows):
         sampled_forest.load_trees(spark, path + "-none")
 
 
+def test_nodes_split_by_all_tasks_are_those_of_one_task(spark):
+    rng = np.random.default_rng(5)
+    numbers, station = rng.normal(size=(6000, 3)), rng.integers(0, 3, 6000)
+    label = np.round(20 * numbers[:, 0] + 9 * numbers[:, 1] ** 2) + 30 * (station == 1)
+    rows = spark.createDataFrame(
+        [([*map(float, x), *(float(s == k) for k in range(3))], float(y)) for x, s, y in zip(numbers, station, label)],
+        "features array<double>, label double").repartition(3)
+    settings = forest.ForestSettings(trees=4, depth=7, features_rule="all", min_leaf=40)
+    whole, together = (forest.fit_forest(rows, settings, 3, draws) for draws in (10_000, 500))
+    both = forest.predict(together, forest.predict(whole, rows, False).withColumnRenamed("prediction", "one"), False)
+    found = both.select("label", "one", "prediction").toPandas()
+    assert np.allclose(found["one"], found["prediction"], rtol=1e-5)
+    assert np.mean((found["label"] - found["one"]) ** 2) < 0.1 * found["label"].var()
+    shares = [dict(forest.rank_features(f, list("abcxyz"))) for f in (whole, together)]
+    assert shares[0] == pytest.approx(shares[1]) and sum(shares[0].values()) == pytest.approx(1)
+
+
+def test_forest_predictions_are_stored_without_vectors(spark, small_dir):
+    _, scored = modelling.fitted_forest(spark, small_dir, forest.ForestSettings(trees=3, depth=4))
+    assert not [c for c, kind in scored.dtypes if kind.startswith("array")]
+
+
 def test_saved_forests_are_not_trained_again(spark, small_dir, monkeypatch):
     settings = forest.ForestSettings(trees=3, depth=4)
     path = modelling.saved_forest(spark, small_dir, settings)
