@@ -115,6 +115,13 @@ def test_nodes_split_by_all_tasks_are_those_of_one_task(spark):
     assert shares[0] == pytest.approx(shares[1]) and sum(shares[0].values()) == pytest.approx(1)
 
 
+def test_rare_values_are_cut_apart_when_others_are_frequent():
+    values = np.sort(np.concatenate([np.zeros(900), np.arange(1, 124)]))
+    assert len(forest.distinct_cuts(values, 32)) > 25
+    assert len(forest.distinct_cuts(np.arange(1023), 32)) == 31
+    assert forest.distinct_cuts(np.repeat([1, 2, 3], 341), 32).tolist() == [1, 2, 3]
+
+
 def test_forest_predictions_are_stored_without_vectors(spark, small_dir):
     _, scored = modelling.fitted_forest(spark, small_dir, forest.ForestSettings(trees=3, depth=4))
     assert not [c for c, kind in scored.dtypes if kind.startswith("array")]
